@@ -49,9 +49,11 @@ def impute_income(rows: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Persons of ``rows`` with a missing income, with an estimate and the level it came from.
 
     ``rows`` holds reliable join rows (``dma, zipcode`` and the five
-    attributes).  Returns ``dma, zipcode, exact_age, education_level,
-    imputed_income, level``.
+    attributes, plus any other columns, which are passed through).  Returns
+    the rows without income, with ``imputed_income`` and the ``level`` of
+    the group it came from.
     """
+    passthrough = [c for c in rows.columns if c != "est_income_amt_thousands"]
     rows = _features(rows)
     known = rows.where(F.col("est_income_amt_thousands").isNotNull())
     missing = rows.where(F.col("est_income_amt_thousands").isNull())
@@ -68,8 +70,7 @@ def impute_income(rows: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
         picks.append((name, F.col(f"m{i}")))
     value = F.coalesce(*[c for _, c in picks])
     level = F.coalesce(*[F.when(c.isNotNull(), F.lit(n)) for n, c in picks])
-    return out.select("dma", "zipcode", "exact_age", "education_level",
-                      F.round(value).cast("int").alias("imputed_income"), level.alias("level"))
+    return out.select(*passthrough, F.round(value).cast("int").alias("imputed_income"), level.alias("level"))
 
 
 def income_imputation(households: DataFrame, persons: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:

@@ -193,7 +193,7 @@ WITH s AS (SELECT dma, COUNT(*) AS n, {trunc_int_sql('median(est_income_amt_thou
            GROUP BY dma),
 d AS (SELECT DISTINCT dma_code, dma_name FROM dma_lookup)
 SELECT d.dma_code, d.dma_name, CAST(s.n AS BIGINT) AS total_persons, s.m AS median_income,
-       CAST(row_number() OVER (ORDER BY s.m DESC, d.dma_code, d.dma_name) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY s.m DESC, d.dma_code, d.dma_name NULLS FIRST) AS INTEGER) AS rank
 FROM s JOIN d ON s.dma = CAST(d.dma_code AS VARCHAR) WHERE s.m IS NOT NULL
 """
 
