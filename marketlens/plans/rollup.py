@@ -51,7 +51,8 @@ def build_rollup(households: DataFrame, persons: DataFrame) -> DataFrame:
 def store_rollup(rollup: DataFrame, base: str) -> str:
     """Write ``rollup`` as a new build of the store at ``base``; returns its folder."""
     spark = rollup.sparkSession
-    return store.write_version(rollup, base, store.next_version(spark, base), partition_by=("dma",))
+    return store.write_version(rollup, base, store.next_version(spark, base), partition_by=("dma",),
+                               cluster_by=("dma", "zipcode"))
 
 
 def read_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +74,8 @@ def refresh_markets(households: DataFrame, persons: DataFrame, base: str, dma_co
     fresh = build_rollup(chosen, persons)
     markers = spark.createDataFrame([(c, None, None, None, 0) for c in dict.fromkeys(codes)],
                                     "dma string, zipcode string, attribute string, value string, cnt bigint")
-    (fresh.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dma").parquet(path))
+    (fresh.unionByName(markers).repartitionByRange("dma", "zipcode").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dma").parquet(path))
     return read_rollup(spark, base)
 
 

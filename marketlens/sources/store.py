@@ -51,9 +51,18 @@ def next_version(spark: SparkSession, base: str) -> int:
     return max(nums, default=0) + 1
 
 
-def write_version(df: DataFrame, base: str, version: int, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as build ``version`` of ``base`` (replacing a failed attempt of that build)."""
+def write_version(df: DataFrame, base: str, version: int, partition_by: tuple[str, ...] = (),
+                  cluster_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as build ``version`` of ``base`` (replacing a failed attempt of that build).
+
+    With ``cluster_by``, rows are first range-partitioned on those columns,
+    so each task writes a contiguous key range: a partition folder gets a
+    few files instead of one per task, and a large partition value is
+    still spread over several tasks.
+    """
     path = version_path(base, version)
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
