@@ -38,8 +38,11 @@ ATTRIBUTE_COLUMNS = list(P.PROFILE_ATTRIBUTES)
 
 
 def reliable_persons(persons: DataFrame) -> DataFrame:
-    """Usable person rows with the join key and the five profiled attributes."""
-    return persons.where(reliable()).select("recd_luid", *ATTRIBUTE_COLUMNS)
+    """Usable person rows with the join key and the five profiled attributes.
+
+    A null id never matches a household, so it is dropped at the scan.
+    """
+    return persons.where(reliable() & F.col("recd_luid").isNotNull()).select("recd_luid", *ATTRIBUTE_COLUMNS)
 
 
 def selected_households(households: DataFrame, dma_codes: Sequence, zip_codes: Sequence = ()) -> DataFrame:
@@ -74,14 +77,18 @@ def cohort(households: DataFrame, persons: DataFrame, dma_codes: Sequence, zip_c
 
 
 def cohort_value_counts(households: DataFrame, persons: DataFrame, dma_codes: Sequence,
-                        zip_codes: Sequence = ()) -> DataFrame:
-    """``attribute, value, cnt`` of the selection's cohort (see :mod:`operators.profile`)."""
-    return P.value_counts(cohort_rows(households, persons, dma_codes, zip_codes))
+                        zip_codes: Sequence = (), attributes: Sequence[str] = P.PROFILE_ATTRIBUTES) -> DataFrame:
+    """``attribute, value, cnt`` of the selection's cohort (see :mod:`operators.profile`).
+
+    Only ``attributes`` are read from the person file and counted.
+    """
+    rows = cohort_rows(households, persons, dma_codes, zip_codes).select(*attributes)
+    return P.value_counts(rows, attributes=attributes)
 
 
 def cohort_summary(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Head count and exact medians (truncated) of age and income; one row."""
-    return P.summary(cohort_value_counts(households, persons, dma_codes, zip_codes))
+    return P.summary(cohort_value_counts(households, persons, dma_codes, zip_codes, (P.AGE, P.INCOME)))
 
 
 def summary_tiles(summary: DataFrame, dma_codes: Sequence) -> DataFrame:
@@ -102,12 +109,12 @@ def summary_tiles(summary: DataFrame, dma_codes: Sequence) -> DataFrame:
 
 def attribute_coverage(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Known age, income and education among cohort rows: three rows."""
-    return P.coverage(cohort_value_counts(households, persons, dma_codes, zip_codes))
+    return P.coverage(cohort_value_counts(households, persons, dma_codes, zip_codes, (P.AGE, P.INCOME, P.EDUCATION)))
 
 
 def cohort_percentiles(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Exact deciles of age and income: ``attribute, p, value`` (18 rows)."""
-    return P.percentiles(cohort_value_counts(households, persons, dma_codes, zip_codes))
+    return P.percentiles(cohort_value_counts(households, persons, dma_codes, zip_codes, (P.AGE, P.INCOME)))
 
 
 def approx_cohort_summary(households, persons, dma_codes, zip_codes=(), accuracy: int = 10_000) -> DataFrame:

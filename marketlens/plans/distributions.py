@@ -34,34 +34,34 @@ from marketlens.selections import (
 )
 
 
-def _vc(households, persons, dma_codes, zip_codes):
-    return cohort_value_counts(households, persons, dma_codes, zip_codes)
+def _vc(households, persons, dma_codes, zip_codes, *attributes):
+    return cohort_value_counts(households, persons, dma_codes, zip_codes, attributes or P.PROFILE_ATTRIBUTES)
 
 
 def age_distribution(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Persons per open-ended age band with shares, youngest first; empty bands absent."""
-    d = P.band_distribution(_vc(households, persons, dma_codes, zip_codes), P.AGE, AGE_BANDS)
+    d = P.band_distribution(_vc(households, persons, dma_codes, zip_codes, P.AGE), P.AGE, AGE_BANDS)
     return d.select(F.col("bucket").alias("age_band"), F.col("position").cast("int"), F.col("cnt").cast("long"),
                     "pct", "pct_label").orderBy("position")
 
 
 def income_distribution(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Persons per open-ended household income band with shares, lowest first."""
-    d = P.band_distribution(_vc(households, persons, dma_codes, zip_codes), P.INCOME, INCOME_BANDS)
+    d = P.band_distribution(_vc(households, persons, dma_codes, zip_codes, P.INCOME), P.INCOME, INCOME_BANDS)
     return d.select(F.col("bucket").alias("income_band"), F.col("position").cast("int"), F.col("cnt").cast("long"),
                     "pct", "pct_label").orderBy("position")
 
 
 def gender_distribution(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Persons per gender, without null or 'Unknown', largest first."""
-    d = P.category_distribution(_vc(households, persons, dma_codes, zip_codes), P.GENDER, GENDER_UNKNOWN)
+    d = P.category_distribution(_vc(households, persons, dma_codes, zip_codes, P.GENDER), P.GENDER, GENDER_UNKNOWN)
     return d.select(F.col("bucket").alias("gender"), F.col("cnt").cast("long"), "pct", "pct_label").orderBy(
         F.desc("cnt"), "gender")
 
 
 def ethnicity_distribution(households, persons, dma_codes, zip_codes=(), k: int = 10) -> DataFrame:
     """The ``k`` largest ethnic groups without null or 'Uncoded'; shares among those ``k``."""
-    d = P.category_distribution(_vc(households, persons, dma_codes, zip_codes), P.ETHNICITY, ETHNICITY_UNCODED,
+    d = P.category_distribution(_vc(households, persons, dma_codes, zip_codes, P.ETHNICITY), P.ETHNICITY, ETHNICITY_UNCODED,
                                 top=k)
     return d.select(F.col("bucket").alias("ethnic_group"), F.col("cnt").cast("long"), "pct", "pct_label").orderBy(
         F.desc("cnt"), "ethnic_group")
@@ -69,26 +69,26 @@ def ethnicity_distribution(households, persons, dma_codes, zip_codes=(), k: int
 
 def education_counts(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Persons per non-null education value, listed or not; no order."""
-    d = P.plain_counts(_vc(households, persons, dma_codes, zip_codes), P.EDUCATION)
+    d = P.plain_counts(_vc(households, persons, dma_codes, zip_codes, P.EDUCATION), P.EDUCATION)
     return d.select(F.col("bucket").alias("education_level"), F.col("cnt").cast("long"))
 
 
 def education_distribution(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """Persons per listed education level in level order, shares among listed levels."""
-    d = P.level_distribution(_vc(households, persons, dma_codes, zip_codes))
+    d = P.level_distribution(_vc(households, persons, dma_codes, zip_codes, P.EDUCATION))
     return d.select(F.col("bucket").alias("education_level"), F.col("position").cast("int"),
                     F.col("cnt").cast("long"), "pct", "pct_label").orderBy("position")
 
 
 def age_histogram(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """All eight bounded age bands over [0, 120), zero-filled."""
-    h = P.histogram(_vc(households, persons, dma_codes, zip_codes), P.AGE, AGE_BANDS)
+    h = P.histogram(_vc(households, persons, dma_codes, zip_codes, P.AGE), P.AGE, AGE_BANDS)
     return h.select(F.col("bucket").alias("age_band"), "position", "cnt").orderBy("position")
 
 
 def income_histogram(households, persons, dma_codes, zip_codes=()) -> DataFrame:
     """All eight bounded income bands over [0, 5000), zero-filled."""
-    h = P.histogram(_vc(households, persons, dma_codes, zip_codes), P.INCOME, INCOME_BANDS)
+    h = P.histogram(_vc(households, persons, dma_codes, zip_codes, P.INCOME), P.INCOME, INCOME_BANDS)
     return h.select(F.col("bucket").alias("income_band"), "position", "cnt").orderBy("position")
 
 

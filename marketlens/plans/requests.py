@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import profile as P
+from marketlens.operators.joins import skew_safe_join
 from marketlens.plans.cohort import reliable_join_rows
 from marketlens.plans.loading import FIRST_ARRIVALS_SQL, accepted_requests, first_arrivals, has_market
 
@@ -48,16 +49,16 @@ def selection_value_counts(selections: DataFrame, cells: DataFrame) -> DataFrame
     postal codes takes the cells of those codes whose market is selected.
     """
     sel = selections.select("selection_key", "sel_dmas", "sel_zips").distinct()
-    by_market = cells.groupBy("dma", "attribute", "value").agg(F.sum("cnt").alias("cnt"))
-    whole = (sel.where(F.size("sel_zips") == 0)
-             .select("selection_key", F.explode("sel_dmas").alias("dma"))
-             .join(by_market, "dma")
-             .select("selection_key", "attribute", "value", "cnt"))
-    zipped = (sel.where(F.size("sel_zips") > 0)
-              .select("selection_key", "sel_dmas", F.explode("sel_zips").alias("zipcode"))
-              .join(cells, "zipcode")
-              .where(F.array_contains(F.col("sel_dmas"), F.col("dma")))
-              .select("selection_key", "attribute", "value", "cnt"))
+    by_market = cells.groupBy(F.col("dma").alias("cell_dma"), "attribute", "value").agg(F.sum("cnt").alias("cnt"))
+    # A popular market appears in many selections; the salted join spreads its selections over several tasks.
+    whole = skew_safe_join(
+        sel.where(F.size("sel_zips") == 0).select("selection_key", F.explode("sel_dmas").alias("dma")),
+        by_market, "dma", "cell_dma").select("selection_key", "attribute", "value", "cnt")
+    zipped = skew_safe_join(
+        sel.where(F.size("sel_zips") > 0).select("selection_key", "sel_dmas", F.explode("sel_zips").alias("zip")),
+        cells, "zip", "zipcode")
+    zipped = zipped.where(F.array_contains(F.col("sel_dmas"), F.col("dma"))).select(
+        "selection_key", "attribute", "value", "cnt")
     return whole.unionByName(zipped).groupBy("selection_key", "attribute", "value").agg(F.sum("cnt").alias("cnt"))
 
 
