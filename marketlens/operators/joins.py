@@ -17,6 +17,10 @@ job in a single task.  :func:`skew_safe_join` splits such keys:
    physical join (broadcast when the selected side is small, sort-merge
    otherwise).
 
+The bounded hot-key list is fetched once per plan of the large side and
+travels into the join as a literal map, so the salting is a projection in
+whole-stage code rather than another join.
+
 Whatever salt a row draws, exactly one replica of each matching row on the
 other side carries it, so the result is the plain join's result whether or
 not a task is retried and draws other salts.
@@ -51,34 +55,51 @@ def hot_keys(df: DataFrame, key: str, *, hot_share: float = HOT_SHARE, sample_fr
     return counts.where(F.col("_sampled") >= threshold).select("_hot_key", splits.alias("_splits"))
 
 
+# Hot-key lists already computed in this process, keyed by the large side's plan.
+# A stale entry can only make a split less balanced, never a result wrong.
+_SPLITS_MEMO: dict = {}
+_MEMO_SIZE = 64
+
+
+def _memo_key(df: DataFrame, *parts) -> tuple:
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), *parts)
+
+
+def hot_key_splits(df: DataFrame, key: str, **hot_options) -> dict:
+    """``{hot key: number of splits}`` for ``df`` (at most ``1 / hot_share`` entries)."""
+    memo = _memo_key(df, key, tuple(sorted(hot_options.items())))
+    if memo not in _SPLITS_MEMO:
+        if len(_SPLITS_MEMO) >= _MEMO_SIZE:
+            _SPLITS_MEMO.pop(next(iter(_SPLITS_MEMO)))
+        _SPLITS_MEMO[memo] = {r._hot_key: int(r._splits) for r in hot_keys(df, key, **hot_options).collect()}
+    return _SPLITS_MEMO[memo]
+
+
 def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key: str, how: str = "inner",
-                   hot: DataFrame | None = None, **hot_options) -> DataFrame:
+                   splits: dict | None = None, **hot_options) -> DataFrame:
     """Equi-join ``large.large_key == other.other_key`` with hot keys split.
 
     ``how`` is ``inner`` or ``left`` (rows of ``large`` kept).  Join keys are
-    compared exactly; null keys never match.  Helper columns are dropped from
-    the result.
+    compared exactly; null keys never match.  ``splits`` maps hot keys to
+    their split counts; by default it is computed from ``large`` (and
+    remembered for later joins of the same plan).  With no hot key this is
+    the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    if hot is None:
-        hot = hot_keys(large, large_key, **hot_options)
-    hot_b = F.broadcast(hot)
-
-    salted_large = (
-        large.join(hot_b, F.col(large_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_splits").isNotNull(),
-                                    F.floor(F.rand(23) * F.col("_splits")).cast("int")).otherwise(F.lit(0)))
-        .drop("_hot_key", "_splits")
-    )
-    hot_o = hot_b.withColumnRenamed("_hot_key", "_hot_key_o").withColumnRenamed("_splits", "_splits_o")
-    replicated = (
-        other.join(hot_o, F.col(other_key) == F.col("_hot_key_o"), "left")
-        .withColumn("_salt_o", F.explode(F.when(F.col("_splits_o").isNotNull(),
-                                                F.sequence(F.lit(0), F.col("_splits_o") - 1))
-                                         .otherwise(F.array(F.lit(0)))))
-        .drop("_hot_key_o", "_splits_o")
-    )
+    if splits is None:
+        splits = hot_key_splits(large, large_key, **hot_options)
+    if not splits:
+        return large.join(other, large[large_key] == other[other_key], how)
+    # The hot-key table is at most 1 / hot_share entries, so it travels with the plan as a literal map.
+    table = F.create_map(*[x for k, n in sorted(splits.items()) for x in (F.lit(k), F.lit(n))])
+    n_large = F.try_element_at(table, F.coalesce(F.col(large_key), F.lit("")))
+    salted_large = large.withColumn(
+        "_salt", F.when(n_large.isNotNull(), F.floor(F.rand(23) * n_large).cast("int")).otherwise(F.lit(0)))
+    n_other = F.try_element_at(table, F.coalesce(F.col(other_key), F.lit("")))
+    replicated = other.withColumn(
+        "_salt_o", F.explode(F.when(n_other.isNotNull(), F.sequence(F.lit(0), n_other - 1))
+                             .otherwise(F.array(F.lit(0)))))
     cond = (salted_large[large_key] == replicated[other_key]) & (salted_large["_salt"] == replicated["_salt_o"])
     return salted_large.join(replicated, cond, how).drop("_salt", "_salt_o")
 
@@ -89,6 +110,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     The check reads at most ``max_rows + 1`` rows.  A larger table is returned
     unmarked and joined by shuffle instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    memo = _memo_key(df, "rows", max_rows)
+    if memo not in _SPLITS_MEMO:
+        _SPLITS_MEMO[memo] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SPLITS_MEMO[memo] else df

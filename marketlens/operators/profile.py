@@ -44,7 +44,6 @@ PROFILE_ATTRIBUTES = (
 AGE, INCOME, GENDER, ETHNICITY, EDUCATION = (
     "exact_age", "est_income_amt_thousands", "gender", "ethnic_group", "education_level")
 
-DIMENSION_COLUMNS = {"age": AGE, "gender": GENDER, "ethnicity": ETHNICITY, "income": INCOME, "education": EDUCATION}
 COVERAGE_ATTRIBUTES = (("age", AGE), ("income", INCOME), ("education", EDUCATION))
 PROFILE_COLUMNS = ["dimension", "bucket", "position", "cnt", "pct", "pct_label"]
 

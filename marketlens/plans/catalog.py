@@ -27,19 +27,6 @@ def _lookup(lookup: DataFrame) -> DataFrame:
     return broadcast_if_small(lookup.select("dma_code", "dma_name"), LOOKUP_BROADCAST_ROWS)
 
 
-def market_households(households: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Distinct (market code, name, household) triples of named markets.
-
-    Household codes are compared with the lookup code written as decimal
-    text, so padded or blank-suffixed codes match nothing.  Pairs are made
-    distinct on the household side first, so repeated rows shrink before the
-    join.
-    """
-    hh = households.where(F.col("dma").isNotNull() & F.col("luid").isNotNull()).select("dma", "luid").distinct()
-    lk = _lookup(lookup)
-    return hh.join(lk, hh.dma == code_text(lk.dma_code), "inner").select("dma_code", "dma_name", "luid")
-
-
 def market_catalog(households: DataFrame, lookup: DataFrame) -> DataFrame:
     """Distinct households per named market, largest first."""
     hh = households.where(F.col("dma").isNotNull()).groupBy("dma").agg(F.count_distinct("luid").alias("hh_count"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.bands import EDUCATION_LEVELS
-from marketlens.functions.columns import as_codes, in_selection, reliable, require_markets
+from marketlens.functions.columns import as_codes, in_selection, reliable
 from marketlens.operators import profile as P
 from marketlens.operators.joins import skew_safe_join
 from marketlens.selections import (
@@ -235,10 +235,6 @@ def median_income_by_education(households, persons, dma_codes, zip_codes=(),
                       F.when(F.col("m").isNotNull(), F.col("m").cast("long").cast("int")).alias("median_income"))
 
 
-def selection_markets(dma_codes: Sequence) -> list[str]:
-    return require_markets(dma_codes)
-
-
 # Reference SQL for the example selections (see marketlens.selections).
 
 _C = cohort_sql(MARKETS)

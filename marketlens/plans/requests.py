@@ -62,10 +62,22 @@ def selection_value_counts(selections: DataFrame, cells: DataFrame) -> DataFrame
     return whole.unionByName(zipped).groupBy("selection_key", "attribute", "value").agg(F.sum("cnt").alias("cnt"))
 
 
+def numeric_cells(households: DataFrame, persons: DataFrame) -> DataFrame:
+    """``dma, zipcode, attribute, value (int), cnt`` for age and income only.
+
+    Values stay integers, so summing and taking medians per selection needs
+    no text conversion.
+    """
+    rows = reliable_join_rows(households, persons)
+    pairs = [F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in (P.AGE, P.INCOME)]
+    return (rows.select("dma", "zipcode", F.inline(F.array(*pairs)))
+            .groupBy("dma", "zipcode", "attribute", "value").agg(F.count(F.lit(1)).alias("cnt")))
+
+
 def answer_requests(requests: DataFrame, households: DataFrame, persons: DataFrame) -> DataFrame:
     """Every accepted request with its selection's head count and exact medians."""
     acc = normalized_selections(accepted_requests(requests))
-    cells = cell_value_counts(households, persons, attributes=(P.AGE, P.INCOME))
+    cells = numeric_cells(households, persons)
     summaries = P.summary(selection_value_counts(acc, cells), keys=("selection_key",))
     out = acc.select("request_id", "selection_key").join(summaries, "selection_key", "left")
     return out.select("request_id", F.coalesce(F.col("total_persons"), F.lit(0)).cast("long").alias("total_persons"),
