@@ -71,8 +71,10 @@ def band_shares(households, persons) -> DataFrame:
     vc = P.shared(market_value_counts(households, persons))
     age = P.band_distribution(vc, P.AGE, AGE_BANDS, keys=("dma",)).withColumn("dimension", F.lit("age"))
     inc = P.band_distribution(vc, P.INCOME, INCOME_BANDS, keys=("dma",)).withColumn("dimension", F.lit("income"))
-    return age.unionByName(inc).select("dma", "dimension", "bucket", "position", "cnt",
-                                       (F.col("pct") / 100.0).alias("share"))
+    both = age.unionByName(inc)
+    total = F.sum("cnt").over(Window.partitionBy("dma", "dimension"))
+    return both.select("dma", "dimension", "bucket", "position", "cnt",
+                       (F.col("cnt").cast("double") / total.cast("double")).alias("share"))
 
 
 def market_index_vs_all(households, persons) -> DataFrame:
@@ -88,8 +90,9 @@ def market_index_vs_all(households, persons) -> DataFrame:
 def similar_markets(households, persons, dma: str, k: int = 10) -> DataFrame:
     """The ``k`` markets whose age-band mix is closest (L1 distance) to ``dma``'s."""
     vc = market_value_counts(households, persons)
-    age = P.band_distribution(vc, P.AGE, AGE_BANDS, keys=("dma",)).select(
-        "dma", "position", (F.col("pct") / 100.0).alias("share"))
+    age = P.band_distribution(vc, P.AGE, AGE_BANDS, keys=("dma",))
+    age = age.select("dma", "position", (F.col("cnt").cast("double") / F.sum("cnt").over(
+        Window.partitionBy("dma")).cast("double")).alias("share"))
     vec = age.groupBy("dma").agg(F.map_from_entries(F.collect_list(F.struct("position", "share"))).alias("v"))
     # The chosen market's eight shares, as a scalar subquery (one row, one map).
     target = vec.where(F.col("dma") == str(dma)).select("v").scalar()
@@ -213,8 +216,7 @@ FROM s JOIN aa ON aa.dimension = s.dimension AND aa.bucket = s.bucket
 SIMILAR_MARKETS_SQL = f"""
 WITH r AS ({_R}),
 g AS (SELECT dma, {_AGE_POS} AS position, COUNT(*) AS cnt FROM r WHERE exact_age IS NOT NULL GROUP BY 1, 2),
-s AS (SELECT dma, position, CAST(cnt AS DOUBLE) / CAST(SUM(cnt) OVER (PARTITION BY dma) AS DOUBLE) * 100.0 / 100.0
-             AS share FROM g),
+s AS (SELECT dma, position, CAST(cnt AS DOUBLE) / CAST(SUM(cnt) OVER (PARTITION BY dma) AS DOUBLE) AS share FROM g),
 grid AS (SELECT d.dma, p.position FROM (SELECT DISTINCT dma FROM s) d, (SELECT unnest(range(1, 9)) AS position) p),
 v AS (SELECT grid.dma, grid.position, COALESCE(s.share, 0.0) AS share FROM grid
       LEFT JOIN s ON s.dma = grid.dma AND s.position = grid.position),
