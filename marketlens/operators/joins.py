@@ -22,8 +22,10 @@ travels into the join as a literal map, so the salting is a projection in
 whole-stage code rather than another join.
 
 Whatever salt a row draws, exactly one replica of each matching row on the
-other side carries it, so the result is the plain join's result whether or
-not a task is retried and draws other salts.
+other side carries it, so the result is the plain join's result.  Salts are
+also chosen so that a retried task draws the same ones (see ``salt_by``):
+a shuffle whose rows could move between attempts could otherwise lose or
+repeat rows when an executor is lost mid-stage.
 """
 
 from __future__ import annotations
@@ -76,7 +78,7 @@ def hot_key_splits(df: DataFrame, key: str, **hot_options) -> dict:
 
 
 def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key: str, how: str = "inner",
-                   splits: dict | None = None, **hot_options) -> DataFrame:
+                   splits: dict | None = None, salt_by: str = "position", **hot_options) -> DataFrame:
     """Equi-join ``large.large_key == other.other_key`` with hot keys split.
 
     ``how`` is ``inner`` or ``left`` (rows of ``large`` kept).  Join keys are
@@ -84,6 +86,16 @@ def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key
     their split counts; by default it is computed from ``large`` (and
     remembered for later joins of the same plan).  With no hot key this is
     the plain join.
+
+    ``salt_by`` chooses how a hot row picks its split, so that a retried task
+    sends every row where the first attempt did:
+
+    * ``"position"`` (for a ``large`` read straight from files): a generator
+      seeded per input partition, which replays the same salts when a task
+      re-reads its file split; exact copies of a row are spread too.
+    * ``"content"`` (for a ``large`` that comes out of a shuffle, such as an
+      aggregation): a hash of the row's columns, which does not depend on
+      the order rows arrive in.  Use it where rows are distinct.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
@@ -94,8 +106,13 @@ def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key
     # The hot-key table is at most 1 / hot_share entries, so it travels with the plan as a literal map.
     table = F.create_map(*[x for k, n in sorted(splits.items()) for x in (F.lit(k), F.lit(n))])
     n_large = F.try_element_at(table, F.coalesce(F.col(large_key), F.lit("")))
-    salted_large = large.withColumn(
-        "_salt", F.when(n_large.isNotNull(), F.floor(F.rand(23) * n_large).cast("int")).otherwise(F.lit(0)))
+    if salt_by == "position":
+        pick = F.floor(F.rand(23) * n_large).cast("int")
+    elif salt_by == "content":
+        pick = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), n_large.cast("long")).cast("int")
+    else:
+        raise ValueError("salt_by is 'position' or 'content'")
+    salted_large = large.withColumn("_salt", F.when(n_large.isNotNull(), pick).otherwise(F.lit(0)))
     n_other = F.try_element_at(table, F.coalesce(F.col(other_key), F.lit("")))
     replicated = other.withColumn(
         "_salt_o", F.explode(F.when(n_other.isNotNull(), F.sequence(F.lit(0), n_other - 1))

@@ -35,9 +35,10 @@ def test_given_splits_are_used(spark):
     # Made-up keys: every row of "a" must still meet both rows of the other side.
     large = spark.createDataFrame([("a", i) for i in range(100)] + [("b", 1)], "k string, v int")
     other = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "j string, w string")
-    got = skew_safe_join(large, other, "k", "j", splits={"a": 7, "zz": 3})
-    assert bag(got.select("k", "v", "w").collect()) == bag(
-        large.join(other, large.k == other.j).select("k", "v", "w").collect())
+    want = bag(large.join(other, large.k == other.j).select("k", "v", "w").collect())
+    for salt_by in ("position", "content"):
+        got = skew_safe_join(large, other, "k", "j", splits={"a": 7, "zz": 3}, salt_by=salt_by)
+        assert bag(got.select("k", "v", "w").collect()) == want
 
 
 def test_broadcast_only_when_small(spark):
