@@ -8,10 +8,8 @@ small joins of selections to cells.  Identical selections are answered once.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.operators import profile as P
 from marketlens.operators.joins import skew_safe_join
@@ -147,49 +145,97 @@ def approx_popular_markets(requests: DataFrame, min_share: float = 0.01) -> Data
         "dma", F.col("requests_approx").cast("long"))
 
 
-_REPLAY_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("hit", T.BooleanType()),
-    T.StructField("filled_at", T.TimestampType()),
-])
+TTL_MICROS = CACHE_TTL_SECONDS * 1_000_000
 
 
-def _replay_burst(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one burst of one cache key, in request order."""
-    pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
-    ttl = pd.Timedelta(seconds=CACHE_TTL_SECONDS)
-    hits, fills = [], []
-    filled = None
-    for t in pdf["requested_at"]:
-        if filled is not None and t - filled < ttl:
-            hits.append(True)
-        else:
-            filled = t
-            hits.append(False)
-        fills.append(filled)
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "hit": hits,
-                         "filled_at": pd.Series(fills, dtype=pdf["requested_at"].dtype)})
+def _next_miss_links(reqs: DataFrame) -> DataFrame:
+    """``cache_key, request_id, t, nxt``: ``nxt`` is the first request of the same
+    key at or after ``t + TTL`` (in (time, id) order) -- the next miss if this
+    request fills the cache.
+
+    Time is cut into TTL-long buckets per key.  A probe at ``t + TTL`` always
+    falls in the next bucket, so each lookup is an as-of search inside one
+    (key, bucket) window, done with a running ``last`` over rows sorted
+    newest first.  When that bucket holds no later request, the answer is the
+    first request of the next non-empty bucket.
+    """
+    cands = reqs.select("cache_key", "bucket", F.col("t").alias("time"), F.lit(1).alias("kind"),
+                        F.col("request_id").alias("order_id"), F.col("request_id").alias("cand"),
+                        F.lit(None).cast("long").alias("probe"))
+    probes = reqs.select("cache_key", (F.col("bucket") + 1).alias("bucket"), (F.col("t") + TTL_MICROS).alias("time"),
+                         F.lit(0).alias("kind"), F.lit(None).cast("long").alias("order_id"),
+                         F.lit(None).cast("long").alias("cand"), F.col("request_id").alias("probe"))
+    w = (Window.partitionBy("cache_key", "bucket").orderBy(F.desc("time"), F.desc("kind"), F.desc("order_id"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (cands.unionByName(probes).withColumn("hit_cand", F.last("cand", ignorenulls=True).over(w))
+             .where(F.col("probe").isNotNull()).select(F.col("probe").alias("request_id"), "hit_cand"))
+    # First request of every non-empty bucket, and of the next non-empty bucket after it.
+    firsts = reqs.groupBy("cache_key", "bucket").agg(
+        F.min_by("request_id", F.struct("t", "request_id")).alias("first_id"))
+    wb = Window.partitionBy("cache_key").orderBy("bucket")
+    firsts = firsts.withColumn("next_first", F.lead("first_id").over(wb))
+    own = firsts.select("cache_key", "bucket", F.col("next_first").alias("after_own"))
+    nxt_b = firsts.select("cache_key", (F.col("bucket") - 1).alias("bucket"),
+                          F.lit(True).alias("next_exists"), F.col("next_first").alias("after_next"))
+    links = (reqs.join(found, "request_id", "left").join(own, ["cache_key", "bucket"], "left")
+             .join(nxt_b, ["cache_key", "bucket"], "left"))
+    fallback = F.when(F.col("next_exists"), F.col("after_next")).otherwise(F.col("after_own"))
+    return links.select("cache_key", "request_id", "t", "bucket",
+                        F.coalesce(F.col("hit_cand"), fallback).alias("nxt"))
 
 
 def request_cache_replay(requests: DataFrame) -> DataFrame:
     """Replay the log against the shared 600-second profile cache.
 
-    The cache key is the two lists exactly as given.  Per key, requests
-    split into bursts wherever two consecutive requests are 600 seconds or
-    more apart: the first request of a burst is always a miss, so bursts are
-    independent and replayed in parallel; only the scan inside a burst is
-    sequential (a pandas loop over two columns).
+    The cache key is the two lists exactly as given.  The first request of a
+    key misses; after a miss at ``t`` the next miss is the first request at
+    or after ``t + 600 s``.  Misses are therefore the chain of "next miss"
+    links from each key's first request, which is found by pointer doubling
+    (each round doubles the links' reach, so a key with m misses needs about
+    log2(m) rounds of joins over request ids); every other step works inside
+    one key and one 600-second bucket.  No step holds a whole key in one
+    task, however busy the key.  Each round's tables are checkpointed to the
+    shared checkpoint folder to keep lineage short.
     """
-    acc = accepted_requests(requests).select("request_id", "requested_at", "dma_codes",
-                                             F.coalesce("zip_codes", F.array().cast("array<string>")).alias("zips"))
-    acc = acc.withColumn("cache_key", F.to_json(F.struct("dma_codes", "zips")))
-    w = Window.partitionBy("cache_key").orderBy("requested_at", "request_id")
-    gap = F.unix_micros("requested_at") - F.lag(F.unix_micros("requested_at")).over(w)
-    starts = F.when(gap.isNull() | (gap >= F.lit(CACHE_TTL_SECONDS * 1_000_000)), F.lit(1)).otherwise(F.lit(0))
-    bursts = acc.withColumn("_start", starts).withColumn(
-        "burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return bursts.select("cache_key", "burst", "request_id", "requested_at").groupBy("cache_key", "burst").applyInPandas(
-        _replay_burst, schema=_REPLAY_SCHEMA)
+    from marketlens.session import shared_dir
+
+    spark = requests.sparkSession
+    shared_dir(spark)
+    acc = accepted_requests(requests).select(
+        "request_id", "requested_at",
+        F.to_json(F.struct("dma_codes", F.coalesce("zip_codes", F.array().cast("array<string>")))).alias("cache_key"))
+    reqs = acc.withColumn("t", F.unix_micros("requested_at")).withColumn(
+        "bucket", F.floor(F.col("t") / F.lit(TTL_MICROS)))
+    links = _next_miss_links(reqs).checkpoint()
+    roots = links.groupBy("cache_key").agg(F.min_by("request_id", F.struct("t", "request_id")).alias("request_id"))
+    misses = roots.checkpoint()
+    frontier = misses
+    jump = links.select("request_id", F.col("nxt").alias("j")).checkpoint()
+    while True:
+        reached = frontier.join(jump, "request_id").where(F.col("j").isNotNull()).select(F.col("j").alias("request_id"))
+        reached = reached.join(misses.select("request_id"), "request_id", "left_anti").checkpoint()
+        if reached.isEmpty():
+            break
+        misses = misses.select("request_id").unionByName(reached).checkpoint()
+        frontier = misses
+        j2 = jump.alias("a").join(jump.alias("b"), F.col("a.j") == F.col("b.request_id"), "left").select(
+            F.col("a.request_id").alias("request_id"), F.col("b.j").alias("j"))
+        jump = j2.checkpoint()
+    fills = links.join(misses.select("request_id"), "request_id").select("cache_key", "bucket", "t", "request_id")
+    # The miss serving a request lies in its bucket or the one before: copy each miss into both.
+    fill_rows = fills.select("cache_key", "bucket", "t", "request_id", F.lit(0).alias("kind"),
+                             F.col("t").alias("fill_t")).unionByName(
+        fills.select("cache_key", (F.col("bucket") + 1).alias("bucket"), "t", "request_id", F.lit(0).alias("kind"),
+                     F.col("t").alias("fill_t")))
+    req_rows = links.select("cache_key", "bucket", "t", "request_id", F.lit(1).alias("kind"),
+                            F.lit(None).cast("long").alias("fill_t"))
+    w = (Window.partitionBy("cache_key", "bucket").orderBy("t", "request_id", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    served = (fill_rows.unionByName(req_rows).withColumn("served_t", F.last("fill_t", ignorenulls=True).over(w))
+              .where(F.col("kind") == 1))
+    out = served.join(misses.select("request_id", F.lit(True).alias("miss")), "request_id", "left")
+    return out.select("request_id", F.col("miss").isNull().alias("hit"),
+                      F.timestamp_micros("served_t").alias("filled_at"))
 
 
 # Reference SQL.

@@ -7,6 +7,44 @@ import pandas as pd
 from marketlens.plans import loading, requests
 
 
+def sequential_replay(acc: pd.DataFrame) -> dict:
+    acc = acc.sort_values(["requested_at", "request_id"], kind="mergesort")
+    cache, want = {}, {}
+    for r in acc.itertuples():
+        key = (tuple(r.dma_codes), tuple(r.zip_codes if r.zip_codes is not None else ()))
+        t = pd.Timestamp(r.requested_at)
+        filled = cache.get(key)
+        if filled is not None and (t - filled) < pd.Timedelta(seconds=600):
+            want[r.request_id] = (True, filled)
+        else:
+            cache[key] = t
+            want[r.request_id] = (False, t)
+    return want
+
+
+def test_cache_replay_on_a_busy_key(spark):
+    # Made-up log: one key asked every 70 s for three hours (long chains of misses), with equal
+    # timestamps, gaps of exactly 600 s, and a second key.
+    import datetime as dt
+    base = dt.datetime(2026, 1, 5, 9, 0, 0)
+    rows, rid = [], 0
+    for i in range(160):
+        rid += 1
+        rows.append((rid, base + dt.timedelta(seconds=70 * i), ["531"], []))
+    for extra in (0, 0, 600, 1200, 1201):
+        rid += 1
+        rows.append((rid, base + dt.timedelta(seconds=extra), ["531"], []))
+    for i in range(20):
+        rid += 1
+        rows.append((rid, base + dt.timedelta(seconds=300 * i), ["702"], ["46414"]))
+    df = spark.createDataFrame([(r, t, t, "an-1", d, z) for r, t, d, z in rows],
+                               "request_id long, requested_at timestamp, received_at timestamp, user_ref string, "
+                               "dma_codes array<string>, zip_codes array<string>")
+    want = sequential_replay(df.toPandas())
+    got = {r.request_id: (r.hit, pd.Timestamp(r.filled_at)) for r in requests.request_cache_replay(df).collect()}
+    assert got == want
+
+
 def test_cache_replay_matches_sequential_replay(tables):
     acc = loading.accepted_requests(tables.requests).toPandas()
     acc = acc.sort_values(["requested_at", "request_id"], kind="mergesort")
