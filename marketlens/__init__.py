@@ -7,7 +7,8 @@ distributions of age, gender, ethnicity, income and education -- either by
 joining the base tables or from a stored per-market rollup.
 
 Every operator is a lazy DataFrame transformation built from Spark's own
-functions; nothing is collected to the driver.
+functions; nothing unbounded is collected to the Spark driver (only bounded lists such
+as the hot household ids of a join).
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "jobs"]
