@@ -33,7 +33,7 @@ from marketlens.functions.bands import (
 )
 from marketlens.functions.columns import pct_label, percent, with_share
 
-# Person columns profiled, with the kind of their values.
+# Person columns the profiles count, in report order.
 PROFILE_ATTRIBUTES = (
     "exact_age",
     "gender",
@@ -73,8 +73,10 @@ def shared(vc: DataFrame) -> DataFrame:
 
     Several reports of one profile filter the same value counts in different
     ways; Catalyst pushes each filter below the aggregation, so without this
-    every report would repeat the join.  The table is a few thousand rows,
-    so keeping it is cheap; a lost executor only means it is recomputed.
+    every report would repeat the join.  The table is small (one row per key
+    and value: a few thousand for a selection, a few per market and value
+    for all markets), so keeping it is cheap; a lost executor only means it
+    is recomputed from its lineage, and the block manager may evict it.
     """
     return vc.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -190,7 +190,7 @@ def selection_check(households, persons, lookup, dma_codes: Sequence, zip_codes:
     wanted = spark.createDataFrame([("market", v) for v in markets] + [("zip", v) for v in zips],
                                    "kind string, value string")
     hh = households.where(F.col("dma").isin(markets)).select("luid", "dma", "zipcode")
-    # Household rows counted per (dma, zipcode, luid) once, reused for both kinds.
+    # The selected markets' household rows, shared by the market and postal-code counts.
     tagged = hh.select("luid", F.col("dma").alias("m"), F.col("zipcode").alias("z"))
     market_hh = tagged.groupBy(F.lit("market").alias("kind"), F.col("m").alias("value")).agg(
         F.count_distinct("luid").alias("households"))
