@@ -102,6 +102,7 @@ def similar_markets(households, persons, dma: str, k: int = 10) -> DataFrame:
         lambda acc, i: acc + F.abs(F.coalesce(F.element_at("v", i), F.lit(0.0))
                                    - F.coalesce(F.element_at("tv", i), F.lit(0.0))))
     scored = others.select("dma", dist.alias("distance"))
+    # One row per market (a few hundred), so a global ordering window is fine.
     w = Window.orderBy("distance", "dma")
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
