@@ -68,7 +68,7 @@ def zip_catalog(spark, tables_dir, dma_codes=MARKETS) -> DataFrame:
     return catalog.zip_catalog(_hh(spark, tables_dir), dma_codes)
 
 
-def top_zips(spark, tables_dir, dma_code=ONE_MARKET, k=5) -> DataFrame:
+def top_zips(spark, tables_dir, dma_code=ONE_MARKET, k=50) -> DataFrame:
     return catalog.top_zips(_hh(spark, tables_dir), dma_code, k)
 
 
@@ -76,7 +76,7 @@ def zip_options(spark, tables_dir, dma_codes=MARKETS) -> DataFrame:
     return catalog.zip_options(_hh(spark, tables_dir), dma_codes)
 
 
-def zip_rank_within_market(spark, tables_dir, k=5) -> DataFrame:
+def zip_rank_within_market(spark, tables_dir, k=50) -> DataFrame:
     return catalog.zip_rank_within_market(_hh(spark, tables_dir), k)
 
 

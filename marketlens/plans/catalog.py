@@ -129,7 +129,7 @@ GROUP BY zipcode, dma
 TOP_ZIPS_SQL = f"""
 SELECT zipcode, CAST(COUNT(DISTINCT luid) AS BIGINT) AS hh_count
 FROM households WHERE dma = '{ONE_MARKET}' AND zipcode IS NOT NULL
-GROUP BY zipcode ORDER BY hh_count DESC, zipcode LIMIT 5
+GROUP BY zipcode ORDER BY hh_count DESC, zipcode LIMIT 50
 """
 
 ZIP_OPTIONS_SQL = f"""
@@ -142,7 +142,7 @@ WITH c AS (SELECT dma, zipcode, CAST(COUNT(DISTINCT luid) AS BIGINT) AS hh_count
            WHERE dma IS NOT NULL AND zipcode IS NOT NULL GROUP BY dma, zipcode)
 SELECT dma, zipcode, hh_count, rank FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY dma ORDER BY hh_count DESC, zipcode) AS INTEGER) AS rank FROM c)
-WHERE rank <= 5
+WHERE rank <= 50
 """
 
 ZIP_MARKET_OVERLAP_SQL = """
