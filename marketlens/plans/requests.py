@@ -290,3 +290,21 @@ SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS window_start, dma, CAST(COU
 FROM (SELECT request_id, requested_at, unnest(list_distinct(dma_codes)) AS dma FROM f) WHERE dma IS NOT NULL
 GROUP BY 1, 2
 """
+
+REQUEST_CACHE_REPLAY_SQL = f"""
+WITH RECURSIVE acc AS (
+  SELECT request_id, requested_at, dma_codes AS d, COALESCE(zip_codes, []) AS z FROM ({_ACCEPTED}) a),
+r AS (SELECT *, row_number() OVER (PARTITION BY d, z ORDER BY requested_at, request_id) AS rn FROM acc),
+misses(d, z, request_id, requested_at) AS (
+  SELECT d, z, request_id, requested_at FROM r WHERE rn = 1
+  UNION ALL
+  SELECT m.d, m.z, n.request_id, n.requested_at FROM misses m,
+    LATERAL (SELECT request_id, requested_at FROM r WHERE r.d = m.d AND r.z = m.z
+             AND r.requested_at >= m.requested_at + INTERVAL 600 SECOND
+             ORDER BY requested_at, request_id LIMIT 1) n)
+SELECT r.request_id, m.request_id IS NULL AS hit,
+  (SELECT max(x.requested_at) FROM misses x WHERE x.d = r.d AND x.z = r.z
+     AND (x.requested_at < r.requested_at OR (x.requested_at = r.requested_at AND x.request_id <= r.request_id)))
+    AS filled_at
+FROM r LEFT JOIN misses m ON m.request_id = r.request_id
+"""
