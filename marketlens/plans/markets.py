@@ -170,28 +170,34 @@ SELECT dma, attribute, CAST(non_null AS BIGINT) AS non_null, CAST(n AS BIGINT) A
        {pct_sql('non_null', 'n')} AS pct, {label_sql(pct_sql('non_null', 'n'))} AS pct_label FROM u
 """
 
-MARKET_DISTRIBUTIONS_SQL = f"""
-WITH r AS ({_R}),
+def grouped_profile_sql(rows: str, key: str) -> str:
+    """The five-dimension profile of every ``key`` group of a row query (``key`` plus the attributes)."""
+    return f"""
+WITH r AS ({rows}),
 b AS (
-  SELECT dma, 'age' AS dimension, {AGE_LABELS_SQL}[{_AGE_POS}] AS bucket, {_AGE_POS} AS position FROM r
+  SELECT {key}, 'age' AS dimension, {AGE_LABELS_SQL}[{_AGE_POS}] AS bucket, {_AGE_POS} AS position FROM r
     WHERE exact_age IS NOT NULL
-  UNION ALL SELECT dma, 'income', {INCOME_LABELS_SQL}[{_INC_POS}], {_INC_POS} FROM r
+  UNION ALL SELECT {key}, 'income', {INCOME_LABELS_SQL}[{_INC_POS}], {_INC_POS} FROM r
     WHERE est_income_amt_thousands IS NOT NULL
-  UNION ALL SELECT dma, 'gender', gender, NULL FROM r WHERE gender IS NOT NULL AND gender <> 'Unknown'
-  UNION ALL SELECT dma, 'ethnicity', ethnic_group, NULL FROM r WHERE ethnic_group IS NOT NULL AND ethnic_group <> 'Uncoded'
-  UNION ALL SELECT dma, 'education', education_level, list_position({EDUCATION_LEVELS_SQL}, education_level) FROM r
+  UNION ALL SELECT {key}, 'gender', gender, NULL FROM r WHERE gender IS NOT NULL AND gender <> 'Unknown'
+  UNION ALL SELECT {key}, 'ethnicity', ethnic_group, NULL FROM r
+    WHERE ethnic_group IS NOT NULL AND ethnic_group <> 'Uncoded'
+  UNION ALL SELECT {key}, 'education', education_level, list_position({EDUCATION_LEVELS_SQL}, education_level) FROM r
     WHERE list_contains({EDUCATION_LEVELS_SQL}, education_level)),
-g AS (SELECT dma, dimension, bucket, MIN(position) AS position, COUNT(*) AS cnt FROM b GROUP BY 1, 2, 3),
-k AS (SELECT dma, dimension, bucket,
-             COALESCE(position, row_number() OVER (PARTITION BY dma, dimension ORDER BY cnt DESC, bucket)) AS position,
+g AS (SELECT {key}, dimension, bucket, MIN(position) AS position, COUNT(*) AS cnt FROM b GROUP BY 1, 2, 3),
+k AS (SELECT {key}, dimension, bucket,
+             COALESCE(position, row_number() OVER (PARTITION BY {key}, dimension ORDER BY cnt DESC, bucket)) AS position,
              cnt FROM g),
 f AS (SELECT * FROM k WHERE dimension <> 'ethnicity' OR position <= 10)
-SELECT dma, dimension, bucket, CAST(position AS INTEGER) AS position, CAST(cnt AS BIGINT) AS cnt,
-       {pct_sql('cnt', 'SUM(cnt) OVER (PARTITION BY dma, dimension)')} AS pct,
-       {label_sql(pct_sql('cnt', 'SUM(cnt) OVER (PARTITION BY dma, dimension)'))} AS pct_label
+SELECT {key}, dimension, bucket, CAST(position AS INTEGER) AS position, CAST(cnt AS BIGINT) AS cnt,
+       {pct_sql('cnt', f'SUM(cnt) OVER (PARTITION BY {key}, dimension)')} AS pct,
+       {label_sql(pct_sql('cnt', f'SUM(cnt) OVER (PARTITION BY {key}, dimension)'))} AS pct_label
 FROM f
 """
 
+
+MARKET_DISTRIBUTIONS_SQL = grouped_profile_sql(_R, "dma")
+
 MARKET_INCOME_RANKING_SQL = f"""
 WITH s AS (SELECT dma, COUNT(*) AS n, {trunc_int_sql('median(est_income_amt_thousands)')} AS m FROM ({_R}) r
            GROUP BY dma),

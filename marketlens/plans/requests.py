@@ -15,6 +15,7 @@ from marketlens.operators import profile as P
 from marketlens.operators.joins import skew_safe_join
 from marketlens.plans.cohort import reliable_join_rows
 from marketlens.plans.loading import FIRST_ARRIVALS_SQL, accepted_requests, first_arrivals, has_market
+from marketlens.plans.markets import grouped_profile_sql
 
 # Seconds a cached dashboard profile stays fresh.
 CACHE_TTL_SECONDS = 600
@@ -308,3 +309,10 @@ SELECT r.request_id, m.request_id IS NULL AS hit,
     AS filled_at
 FROM r LEFT JOIN misses m ON m.request_id = r.request_id
 """
+
+PRECOMPUTE_POPULAR_PROFILES_SQL = grouped_profile_sql(f"""
+SELECT s.selection_key, p.exact_age, p.gender, p.ethnic_group, p.est_income_amt_thousands, p.education_level
+FROM ({POPULAR_SELECTIONS_SQL}) s
+JOIN households h ON list_contains(s.dma_codes, h.dma) AND (len(s.zip_codes) = 0 OR list_contains(s.zip_codes, h.zipcode))
+JOIN person_attributes p ON p.recd_luid = h.luid AND p.reliability_code BETWEEN 1 AND 4
+""", "selection_key")
