@@ -30,29 +30,38 @@ from marketlens.selections import (
 )
 
 
-def market_value_counts(households: DataFrame, persons: DataFrame, keys=("dma",)) -> DataFrame:
-    """``keys..., attribute, value, cnt`` over reliable join rows of every market."""
+def market_value_counts(households: DataFrame | None, persons: DataFrame | None, keys=("dma",),
+                        rollup: DataFrame | None = None) -> DataFrame:
+    """``keys..., attribute, value, cnt`` over reliable join rows of every market.
+
+    With a stored ``rollup`` (see :mod:`marketlens.plans.rollup`) the counts
+    are summed from it instead of joining the base tables: ``keys`` must
+    then be ``dma`` and optionally ``zipcode``, the rollup's own grain.
+    """
+    if rollup is not None:
+        return rollup.groupBy(*keys, "attribute", "value").agg(F.sum("cnt").alias("cnt"))
     return P.value_counts(reliable_join_rows(households, persons), keys)
 
 
-def market_summaries(households, persons) -> DataFrame:
+def market_summaries(households, persons, rollup: DataFrame | None = None) -> DataFrame:
     """Head count and exact medians per market (as stored text)."""
-    return P.summary(market_value_counts(households, persons), keys=("dma",))
+    return P.summary(market_value_counts(households, persons, rollup=rollup), keys=("dma",))
 
 
-def zip_summaries(households, persons) -> DataFrame:
+def zip_summaries(households, persons, rollup: DataFrame | None = None) -> DataFrame:
     """Head count and exact medians per (market, postal code); null postal code is its own group."""
-    return P.summary(market_value_counts(households, persons, keys=("dma", "zipcode")), keys=("dma", "zipcode"))
+    vc = market_value_counts(households, persons, keys=("dma", "zipcode"), rollup=rollup)
+    return P.summary(vc, keys=("dma", "zipcode"))
 
 
-def market_distributions(households, persons) -> DataFrame:
+def market_distributions(households, persons, rollup: DataFrame | None = None) -> DataFrame:
     """The five dashboard distributions of every market."""
-    return P.full_profile(market_value_counts(households, persons), keys=("dma",))
+    return P.full_profile(market_value_counts(households, persons, rollup=rollup), keys=("dma",))
 
 
-def market_coverage(households, persons) -> DataFrame:
+def market_coverage(households, persons, rollup: DataFrame | None = None) -> DataFrame:
     """Known age, income and education of every market."""
-    return P.coverage(market_value_counts(households, persons), keys=("dma",))
+    return P.coverage(market_value_counts(households, persons, rollup=rollup), keys=("dma",))
 
 
 def market_income_ranking(households, persons, lookup) -> DataFrame:

@@ -61,3 +61,12 @@ def test_failed_build_is_not_read(spark, small, scratch):
     small.households.limit(1).write.parquet(store.version_path(base, 7) + "/dma=1")
     assert store.committed_versions(spark, base) == [1]
     assert rollup.read_rollup(spark, base).count() == good
+
+
+def test_market_reports_from_the_rollup_equal_the_join(spark, small, stored):
+    from marketlens.plans import markets
+    r = rollup.read_rollup(spark, stored)
+    hh, p = small.households, small.persons
+    for fn in (markets.market_summaries, markets.zip_summaries, markets.market_distributions,
+               markets.market_coverage):
+        assert bag(fn(None, None, rollup=r).collect()) == bag(fn(hh, p).collect())
