@@ -5,14 +5,15 @@ any id may become that hot).  A plain shuffle join sends every row of a key
 to one task, so a key holding a third of the rows becomes a third of the
 job in a single task.  :func:`skew_safe_join` splits such keys:
 
-1. Hot keys are found from a Bernoulli sample of the large side's key
+1. Hot keys are found from a Bernoulli sample of each side's key
    column.  A key is hot when it holds at least ``hot_share`` of the sampled
    rows, so there can be at most ``1 / hot_share`` hot keys: the hot-key
    table has a proven size bound and is safe to broadcast.  The sample only
    decides *which keys get split*; every row still takes part in the join.
-2. Rows of the large side with a hot key get a salt in ``[0, n)``; rows of
-   the other side with that key are replicated once per salt value.  Keys
-   that are not hot keep salt 0 and are joined as usual.
+2. Rows with a hot key get a salt in ``[0, n)``; rows of the other side
+   with that key are replicated once per salt value (a key hot on both
+   sides is split on both, in a grid).  Keys that are not hot keep salt 0
+   and are joined as usual.
 3. The join runs on ``(key, salt)``; Spark and adaptive execution pick the
    physical join (broadcast when the selected side is small, sort-merge
    otherwise).
@@ -77,23 +78,42 @@ def hot_key_splits(df: DataFrame, key: str, **hot_options) -> dict:
     return _SPLITS_MEMO[memo]
 
 
+def _salt_pick(df: DataFrame, splits: F.Column, salt_by: str) -> F.Column:
+    if salt_by == "position":
+        return F.floor(F.rand(23) * splits).cast("int")
+    if salt_by == "content":
+        return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), splits.cast("long")).cast("int")
+    raise ValueError("salt_by is 'position' or 'content'")
+
+
+def _split_map(splits: dict) -> F.Column:
+    return F.create_map(*[x for k, n in sorted(splits.items()) for x in (F.lit(k), F.lit(int(n)))])
+
+
 def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key: str, how: str = "inner",
-                   splits: dict | None = None, salt_by: str = "position", **hot_options) -> DataFrame:
-    """Equi-join ``large.large_key == other.other_key`` with hot keys split.
+                   splits: dict | None = None, other_splits: dict | None = None, salt_by: str = "position",
+                   **hot_options) -> DataFrame:
+    """Equi-join ``large.large_key == other.other_key`` with hot keys split on either side.
 
     ``how`` is ``inner`` or ``left`` (rows of ``large`` kept).  Join keys are
-    compared exactly; null keys never match.  ``splits`` maps hot keys to
-    their split counts; by default it is computed from ``large`` (and
-    remembered for later joins of the same plan).  With no hot key this is
-    the plain join.
-
-    ``salt_by`` chooses how a hot row picks its split, so that a retried task
+    compared exactly; null keys never match.  ``splits`` / ``other_splits``
+    map hot keys of each side to split counts; by default they are computed
+    from the data (and remembered for later joins of the same plans).
+
+    A key hot on one side is split there and the other side's rows of that
+    key are copied once per split.  A key hot on both sides is split on
+    both, in a grid: a row of ``large`` in split ``i`` is copied to every
+    column ``j`` of the other side's splits and vice versa, so each pair of
+    rows still meets in exactly one cell.  With no hot key this is the plain
+    join.
+
+    ``salt_by`` chooses how a row picks its split, so that a retried task
     sends every row where the first attempt did:
 
-    * ``"position"`` (for a ``large`` read straight from files): a generator
+    * ``"position"`` (for inputs read straight from files): a generator
       seeded per input partition, which replays the same salts when a task
       re-reads its file split; exact copies of a row are spread too.
-    * ``"content"`` (for a ``large`` that comes out of a shuffle, such as an
+    * ``"content"`` (for inputs that come out of a shuffle, such as an
       aggregation): a hash of the row's columns, which does not depend on
       the order rows arrive in.  Use it where rows are distinct.
     """
@@ -101,24 +121,39 @@ def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key
         raise ValueError("skew_safe_join supports inner and left joins")
     if splits is None:
         splits = hot_key_splits(large, large_key, **hot_options)
-    if not splits:
+    if other_splits is None:
+        other_splits = hot_key_splits(other, other_key, **hot_options)
+    if not splits and not other_splits:
         return large.join(other, large[large_key] == other[other_key], how)
-    # The hot-key table is at most 1 / hot_share entries, so it travels with the plan as a literal map.
-    table = F.create_map(*[x for k, n in sorted(splits.items()) for x in (F.lit(k), F.lit(n))])
-    n_large = F.try_element_at(table, F.coalesce(F.col(large_key), F.lit("")))
-    if salt_by == "position":
-        pick = F.floor(F.rand(23) * n_large).cast("int")
-    elif salt_by == "content":
-        pick = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), n_large.cast("long")).cast("int")
-    else:
-        raise ValueError("salt_by is 'position' or 'content'")
-    salted_large = large.withColumn("_salt", F.when(n_large.isNotNull(), pick).otherwise(F.lit(0)))
-    n_other = F.try_element_at(table, F.coalesce(F.col(other_key), F.lit("")))
-    replicated = other.withColumn(
-        "_salt_o", F.explode(F.when(n_other.isNotNull(), F.sequence(F.lit(0), n_other - 1))
-                             .otherwise(F.array(F.lit(0)))))
-    cond = (salted_large[large_key] == replicated[other_key]) & (salted_large["_salt"] == replicated["_salt_o"])
-    return salted_large.join(replicated, cond, how).drop("_salt", "_salt_o")
+    if how == "left":
+        # Matched rows come from the split inner join; unmatched rows from an anti join against the
+        # other side's distinct keys (a hot key there is one row after partial aggregation).
+        matched = skew_safe_join(large, other, large_key, other_key, "inner", splits, other_splits, salt_by)
+        keys = other.select(F.col(other_key).alias("_k")).distinct()
+        unmatched = large.join(keys, large[large_key] == keys["_k"], "left_anti")
+        unmatched = unmatched.select(*large.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                       for f in other.schema.fields])
+        return matched.unionByName(unmatched)
+    # Hot-key tables hold at most 1 / hot_share entries each, so they travel with the plan as literal maps.
+    a_map, b_map = _split_map(splits or {"": 1}), _split_map(other_splits or {"": 1})
+
+    def lookup(table, key):
+        return F.try_element_at(table, F.coalesce(F.col(key), F.lit("")))
+
+    def copies(n):
+        return F.explode(F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0))))
+
+    a_l, b_l = lookup(a_map, large_key), lookup(b_map, large_key)
+    salted_large = (large.withColumn("_sl", F.when(a_l.isNotNull(), _salt_pick(large, a_l, salt_by))
+                                     .otherwise(F.lit(0)))
+                    .withColumn("_so", copies(b_l)))
+    a_o, b_o = lookup(a_map, other_key), lookup(b_map, other_key)
+    salted_other = (other.withColumn("_so_o", F.when(b_o.isNotNull(), _salt_pick(other, b_o, salt_by))
+                                     .otherwise(F.lit(0)))
+                    .withColumn("_sl_o", copies(a_o)))
+    cond = ((salted_large[large_key] == salted_other[other_key]) & (salted_large["_sl"] == salted_other["_sl_o"])
+            & (salted_large["_so"] == salted_other["_so_o"]))
+    return salted_large.join(salted_other, cond, how).drop("_sl", "_so", "_sl_o", "_so_o")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -24,6 +24,20 @@ def test_hot_key_is_split_and_result_is_exact(spark):
     assert bag(left.select("key", "v", "id", "w").collect()) == bag(want_left.select("key", "v", "id", "w").collect())
 
 
+def test_keys_hot_on_both_sides_meet_once(spark):
+    # Made-up ids: "hot" holds most rows of both sides, "half" only of the other side.
+    large = spark.createDataFrame([("hot", i) for i in range(300)] + [("half", 1), ("cold", 2)], "key string, v int")
+    other = spark.createDataFrame([("hot", f"h{i}") for i in range(40)] + [("half", f"x{i}") for i in range(60)]
+                                  + [("cold", "c")], "id string, w string")
+    got = skew_safe_join(large, other, "key", "id", splits={"hot": 5}, other_splits={"hot": 3, "half": 4})
+    want = large.join(other, large.key == other.id)
+    assert bag(got.select("key", "v", "w").collect()) == bag(want.select("key", "v", "w").collect())
+    left = skew_safe_join(large, other, "key", "id", how="left", splits={"hot": 5}, other_splits={"half": 4},
+                          salt_by="content")
+    want_left = large.join(other, large.key == other.id, "left")
+    assert bag(left.select("key", "v", "w").collect()) == bag(want_left.select("key", "v", "w").collect())
+
+
 def test_no_hot_keys_means_plain_join(spark):
     large = spark.range(100).select(F.col("id").cast("string").alias("k"))
     other = spark.range(50).select(F.col("id").cast("string").alias("j"))
@@ -37,7 +51,7 @@ def test_given_splits_are_used(spark):
     other = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "j string, w string")
     want = bag(large.join(other, large.k == other.j).select("k", "v", "w").collect())
     for salt_by in ("position", "content"):
-        got = skew_safe_join(large, other, "k", "j", splits={"a": 7, "zz": 3}, salt_by=salt_by)
+        got = skew_safe_join(large, other, "k", "j", splits={"a": 7, "zz": 3}, other_splits={}, salt_by=salt_by)
         assert bag(got.select("k", "v", "w").collect()) == want
 
 
