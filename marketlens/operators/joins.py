@@ -135,22 +135,29 @@ def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key
                                                        for f in other.schema.fields])
         return matched.unionByName(unmatched)
     # Hot-key tables hold at most 1 / hot_share entries each, so they travel with the plan as literal maps.
-    a_map, b_map = _split_map(splits or {"": 1}), _split_map(other_splits or {"": 1})
-
     def lookup(table, key):
         return F.try_element_at(table, F.coalesce(F.col(key), F.lit("")))
 
     def copies(n):
         return F.explode(F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0))))
 
-    a_l, b_l = lookup(a_map, large_key), lookup(b_map, large_key)
-    salted_large = (large.withColumn("_sl", F.when(a_l.isNotNull(), _salt_pick(large, a_l, salt_by))
-                                     .otherwise(F.lit(0)))
-                    .withColumn("_so", copies(b_l)))
-    a_o, b_o = lookup(a_map, other_key), lookup(b_map, other_key)
-    salted_other = (other.withColumn("_so_o", F.when(b_o.isNotNull(), _salt_pick(other, b_o, salt_by))
-                                     .otherwise(F.lit(0)))
-                    .withColumn("_sl_o", copies(a_o)))
+    salted_large, salted_other = large, other
+    if splits:
+        a_map = _split_map(splits)
+        a_l, a_o = lookup(a_map, large_key), lookup(a_map, other_key)
+        salted_large = salted_large.withColumn(
+            "_sl", F.when(a_l.isNotNull(), _salt_pick(large, a_l, salt_by)).otherwise(F.lit(0)))
+        salted_other = salted_other.withColumn("_sl_o", copies(a_o))
+    else:
+        salted_large, salted_other = salted_large.withColumn("_sl", F.lit(0)), salted_other.withColumn("_sl_o", F.lit(0))
+    if other_splits:
+        b_map = _split_map(other_splits)
+        b_l, b_o = lookup(b_map, large_key), lookup(b_map, other_key)
+        salted_other = salted_other.withColumn(
+            "_so_o", F.when(b_o.isNotNull(), _salt_pick(other, b_o, salt_by)).otherwise(F.lit(0)))
+        salted_large = salted_large.withColumn("_so", copies(b_l))
+    else:
+        salted_large, salted_other = salted_large.withColumn("_so", F.lit(0)), salted_other.withColumn("_so_o", F.lit(0))
     cond = ((salted_large[large_key] == salted_other[other_key]) & (salted_large["_sl"] == salted_other["_sl_o"])
             & (salted_large["_so"] == salted_other["_so_o"]))
     return salted_large.join(salted_other, cond, how).drop("_sl", "_so", "_sl_o", "_so_o")

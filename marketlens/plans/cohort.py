@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.bands import EDUCATION_LEVELS
 from marketlens.functions.columns import as_codes, in_selection, reliable
 from marketlens.operators import profile as P
-from marketlens.operators.joins import skew_safe_join
+from marketlens.operators.joins import hot_key_splits, skew_safe_join
 from marketlens.selections import (
     EDUCATION_LEVELS_SQL,
     MARKETS,
@@ -49,9 +49,17 @@ def selected_households(households: DataFrame, dma_codes: Sequence, zip_codes: S
     return households.where(in_selection(dma_codes, zip_codes)).select("luid", "dma", "zipcode")
 
 
-def join_persons(households: DataFrame, persons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Join household rows to person rows on the household id (exact text)."""
-    rows = skew_safe_join(persons, households, "recd_luid", "luid", "inner")
+def join_persons(households: DataFrame, persons: DataFrame, keep: Sequence[str] = (),
+                 all_households: DataFrame | None = None) -> DataFrame:
+    """Join household rows to person rows on the household id (exact text).
+
+    Hot ids are looked up on ``persons`` and on ``all_households`` (the
+    unfiltered household table, when given): its hot-id list does not depend
+    on the selection, so it is found once and reused for every selection.
+    """
+    stats = (all_households if all_households is not None else households).select("luid")
+    rows = skew_safe_join(persons, households, "recd_luid", "luid", "inner",
+                          other_splits=hot_key_splits(stats, "luid"))
     return rows.select(*keep, *[c for c in persons.columns if c != "recd_luid"])
 
 
@@ -59,7 +67,7 @@ def cohort_rows(households: DataFrame, persons: DataFrame, dma_codes: Sequence,
                 keep: Sequence[str] = ()) -> DataFrame:
     """Cohort join rows with household columns ``keep`` and the five attributes."""
     hh = selected_households(households, dma_codes, zip_codes)
-    return join_persons(hh, reliable_persons(persons), keep)
+    return join_persons(hh, reliable_persons(persons), keep, all_households=households)
 
 
 def reliable_join_rows(households: DataFrame, persons: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def reliable_join_rows(households: DataFrame, persons: DataFrame) -> DataFrame:
     ``dma, zipcode`` as stored plus the five attributes.
     """
     hh = households.where(F.col("dma").isNotNull()).select("luid", "dma", "zipcode")
-    return join_persons(hh, reliable_persons(persons), keep=("dma", "zipcode"))
+    return join_persons(hh, reliable_persons(persons), keep=("dma", "zipcode"), all_households=households)
 
 
 def cohort(households: DataFrame, persons: DataFrame, dma_codes: Sequence, zip_codes: Sequence = ()) -> DataFrame:
@@ -196,7 +204,7 @@ def selection_check(households, persons, lookup, dma_codes: Sequence, zip_codes:
         F.count_distinct("luid").alias("households"))
     zip_hh = tagged.where(F.col("z").isin(zips) if zips else F.lit(False)).groupBy(
         F.lit("zip").alias("kind"), F.col("z").alias("value")).agg(F.count_distinct("luid").alias("households"))
-    rows = join_persons(hh, reliable_persons(persons), keep=("dma", "zipcode"))
+    rows = join_persons(hh, reliable_persons(persons), keep=("dma", "zipcode"), all_households=households)
     sel = F.col("zipcode").isin(zips) if zips else F.lit(True)
     rows = rows.where(sel)
     market_p = rows.groupBy(F.lit("market").alias("kind"), F.col("dma").alias("value")).agg(

@@ -49,13 +49,16 @@ def selection_value_counts(selections: DataFrame, cells: DataFrame) -> DataFrame
     """
     sel = selections.select("selection_key", "sel_dmas", "sel_zips").distinct()
     by_market = cells.groupBy(F.col("dma").alias("cell_dma"), "attribute", "value").agg(F.sum("cnt").alias("cnt"))
-    # A popular market appears in many selections; the salted join spreads its selections over several tasks.
+    # A popular market appears in many selections; the salted join spreads its selections over several
+    # tasks.  The cell side holds at most one row per market (or postal code) and value, so it is never
+    # split, only copied for the hot markets.
     whole = skew_safe_join(
         sel.where(F.size("sel_zips") == 0).select("selection_key", F.explode("sel_dmas").alias("dma")),
-        by_market, "dma", "cell_dma", salt_by="content").select("selection_key", "attribute", "value", "cnt")
+        by_market, "dma", "cell_dma", other_splits={}, salt_by="content").select(
+        "selection_key", "attribute", "value", "cnt")
     zipped = skew_safe_join(
         sel.where(F.size("sel_zips") > 0).select("selection_key", "sel_dmas", F.explode("sel_zips").alias("zip")),
-        cells, "zip", "zipcode", salt_by="content")
+        cells, "zip", "zipcode", other_splits={}, salt_by="content")
     zipped = zipped.where(F.array_contains(F.col("sel_dmas"), F.col("dma"))).select(
         "selection_key", "attribute", "value", "cnt")
     return whole.unionByName(zipped).groupBy("selection_key", "attribute", "value").agg(F.sum("cnt").alias("cnt"))
