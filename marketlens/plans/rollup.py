@@ -8,7 +8,7 @@ cells followed by the same report code the direct path uses, so both paths
 agree by construction.  Distinct household counts do not add up across
 postal codes, so the pickers still read the household table.
 
-Storage: builds are versioned folders partitioned by market (see
+Storage: builds are versioned folders partitioned by market, one file per market (see
 :mod:`marketlens.sources.store`); a rebuild writes a new build, so a failed
 run leaves the previous build readable.  Refreshing chosen markets rewrites
 only their partitions of the newest build (dynamic partition overwrite); a
@@ -52,7 +52,7 @@ def store_rollup(rollup: DataFrame, base: str) -> str:
     """Write ``rollup`` as a new build of the store at ``base``; returns its folder."""
     spark = rollup.sparkSession
     return store.write_version(rollup, base, store.next_version(spark, base), partition_by=("dma",),
-                               cluster_by=("dma", "zipcode"))
+                               cluster_by=("dma",))
 
 
 def read_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +74,7 @@ def refresh_markets(households: DataFrame, persons: DataFrame, base: str, dma_co
     fresh = build_rollup(chosen, persons)
     markers = spark.createDataFrame([(c, None, None, None, 0) for c in dict.fromkeys(codes)],
                                     "dma string, zipcode string, attribute string, value string, cnt bigint")
-    (fresh.unionByName(markers).repartitionByRange("dma", "zipcode").write.mode("overwrite")
+    (fresh.unionByName(markers).repartition("dma").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dma").parquet(path))
     return read_rollup(spark, base)
 

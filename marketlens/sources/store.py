@@ -55,14 +55,16 @@ def write_version(df: DataFrame, base: str, version: int, partition_by: tuple[st
                   cluster_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as build ``version`` of ``base`` (replacing a failed attempt of that build).
 
-    With ``cluster_by``, rows are first range-partitioned on those columns,
-    so each task writes a contiguous key range: a partition folder gets a
-    few files instead of one per task, and a large partition value is
-    still spread over several tasks.
+    With ``cluster_by`` (the partition columns), rows are first
+    hash-partitioned on those columns, so each partition folder is written
+    by one task as one file instead of one file per task.  Use it only for
+    tables whose rows per partition value are bounded: the rollup holds at
+    most one row per postal code and attribute value of a market, however
+    many persons live there.
     """
     path = version_path(base, version)
     if cluster_by:
-        df = df.repartitionByRange(*cluster_by)
+        df = df.repartition(*cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
