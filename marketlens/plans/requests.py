@@ -120,7 +120,9 @@ def precompute_popular_profiles(requests: DataFrame, households: DataFrame, pers
 
 def request_daily_activity(requests: DataFrame) -> DataFrame:
     """Per UTC day of request: requests, analysts, markets asked for, without a market, late arrivals."""
-    first = first_arrivals(requests).withColumn("day", F.to_date(F.col("requested_at")))
+    # The UTC calendar day, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / F.lit(86_400_000_000)).cast("int"))
+    first = first_arrivals(requests).withColumn("day", utc_day)
     late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > F.lit(3600 * 1_000_000)
     per_day = first.groupBy("day").agg(
         F.count(F.lit(1)).alias("requests"),

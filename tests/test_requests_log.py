@@ -92,3 +92,14 @@ def test_popular_market_counts(tables):
     want = {c: k for c, k in counts.items() if k >= 0.01 * n}
     got = {r.dma: r.requests_approx for r in requests.approx_popular_markets(tables.requests).collect()}
     assert got == want
+
+
+def test_daily_activity_uses_utc_days_in_any_session_zone(spark, small):
+    want = {(r.day, r.requests) for r in requests.request_daily_activity(small.requests).collect()}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {(r.day, r.requests) for r in requests.request_daily_activity(small.requests).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == want
