@@ -316,6 +316,7 @@ def _from_rollup(fn, default_markets=MARKETS, default_zips=()):
 rollup_summary = _from_rollup(rollup.rollup_summary)
 rollup_full_profile = _from_rollup(rollup.rollup_full_profile)
 rollup_coverage = _from_rollup(rollup.rollup_coverage)
+rollup_dashboard_profile = _from_rollup(rollup.rollup_dashboard_profile)
 rollup_histograms = _from_rollup(rollup.rollup_histograms, ZIP_MARKETS, ZIPS)
 
 

@@ -191,6 +191,23 @@ def full_profile(vc: DataFrame, keys: Sequence[str] = (), ethnicity_k: int = 10)
                       F.col("cnt").cast("long").alias("cnt"), "pct", "pct_label")
 
 
+def dashboard(vc: DataFrame) -> DataFrame:
+    """Summary rows (dimension ``summary``: head count, median age, median income)
+    followed by the five distributions, in the long profile layout."""
+    vc = shared(vc)
+    s = summary(vc)
+    summary_rows = s.select(F.inline(F.array(
+        F.struct(F.lit("total_persons").alias("bucket"), F.lit(1).alias("position"),
+                 F.col("total_persons").cast("long").alias("cnt")),
+        F.struct(F.lit("median_age").alias("bucket"), F.lit(2).alias("position"),
+                 F.col("median_age").cast("long").alias("cnt")),
+        F.struct(F.lit("median_income").alias("bucket"), F.lit(3).alias("position"),
+                 F.col("median_income").cast("long").alias("cnt")),
+    ))).select(F.lit("summary").alias("dimension"), "bucket", F.col("position").cast("int"), "cnt",
+               F.lit(None).cast("double").alias("pct"), F.lit(None).cast("string").alias("pct_label"))
+    return summary_rows.unionByName(full_profile(vc))
+
+
 def band_table(spark: SparkSession, bands: Bands) -> DataFrame:
     """The eight labels and positions of a band list (a fixed 8-row table)."""
     return spark.createDataFrame(bands.rows(), "bucket string, position int")

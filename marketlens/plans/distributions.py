@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.bands import AGE_BANDS, ETHNICITY_UNCODED, GENDER_UNKNOWN, INCOME_BANDS
 from marketlens.functions.columns import percent, require_markets
 from marketlens.operators import profile as P
-from marketlens.plans.cohort import coverage_sql
-from marketlens.plans.cohort import cohort_rows, cohort_value_counts
+from marketlens.plans.cohort import cohort_rows, cohort_value_counts, coverage_sql
 from marketlens.selections import (
     AGE_LABELS_SQL,
     AGE_POSITION_SQL,
@@ -103,18 +102,7 @@ def dashboard_profile(households, persons, dma_codes, zip_codes=()) -> DataFrame
     An empty market selection is rejected before any data is read.
     """
     require_markets(dma_codes)
-    vc = P.shared(_vc(households, persons, dma_codes, zip_codes))
-    s = P.summary(vc)
-    summary_rows = s.select(F.inline(F.array(
-        F.struct(F.lit("total_persons").alias("bucket"), F.lit(1).alias("position"),
-                 F.col("total_persons").cast("long").alias("cnt")),
-        F.struct(F.lit("median_age").alias("bucket"), F.lit(2).alias("position"),
-                 F.col("median_age").cast("long").alias("cnt")),
-        F.struct(F.lit("median_income").alias("bucket"), F.lit(3).alias("position"),
-                 F.col("median_income").cast("long").alias("cnt")),
-    ))).select(F.lit("summary").alias("dimension"), "bucket", F.col("position").cast("int"), "cnt",
-               F.lit(None).cast("double").alias("pct"), F.lit(None).cast("string").alias("pct_label"))
-    return summary_rows.unionByName(P.full_profile(vc))
+    return P.dashboard(_vc(households, persons, dma_codes, zip_codes))
 
 
 def age_income_crosstab(households, persons, dma_codes, zip_codes=()) -> DataFrame:

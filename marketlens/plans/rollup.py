@@ -100,6 +100,11 @@ def rollup_full_profile(rollup, dma_codes, zip_codes=()) -> DataFrame:
     return P.full_profile(selection_counts(rollup, dma_codes, zip_codes))
 
 
+def rollup_dashboard_profile(rollup, dma_codes, zip_codes=()) -> DataFrame:
+    """The dashboard's whole profile of a selection (summary rows and five distributions) from the rollup."""
+    return P.dashboard(selection_counts(rollup, dma_codes, zip_codes))
+
+
 def rollup_coverage(rollup, dma_codes, zip_codes=()) -> DataFrame:
     return P.coverage(selection_counts(rollup, dma_codes, zip_codes))
 

@@ -27,6 +27,8 @@ def test_rollup_answers_equal_direct(spark, small, stored, markets, zips):
         distributions.full_profile(hh, p, markets, zips).collect())
     assert bag(rollup.rollup_coverage(r, markets, zips).collect()) == bag(
         cohort.attribute_coverage(hh, p, markets, zips).collect())
+    assert bag(rollup.rollup_dashboard_profile(r, markets, zips).collect()) == bag(
+        distributions.dashboard_profile(hh, p, markets, zips).collect())
     direct = cohort.cohort_value_counts(hh, p, markets, zips)
     assert rollup.consistency_check(direct, r, markets, zips).count() == 0
 
