@@ -169,7 +169,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     The check reads at most ``max_rows + 1`` rows.  A larger table is returned
     unmarked and joined by shuffle instead.
     """
-    memo = _memo_key(df, "rows", max_rows)
-    if memo not in _SPLITS_MEMO:
-        _SPLITS_MEMO[memo] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SPLITS_MEMO[memo] else df
+    # Checked on every call (not remembered): a table that has grown must not be broadcast.
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
