@@ -261,6 +261,10 @@ FROM ({cohort}) c
 """
 
 
+COHORT_EXPORT_SQL = f"""
+SELECT dma, zipcode, exact_age, gender, ethnic_group, est_income_amt_thousands, education_level FROM ({_C}) c
+"""
+
 COHORT_SUMMARY_SQL = _summary_sql(_C)
 
 SUMMARY_TILES_SQL = f"""

@@ -32,3 +32,6 @@ WHERE h.dma IS NOT NULL AND p.reliability_code BETWEEN 1 AND 4
 GROUP BY h.dma
 HAVING COUNT(*) >= :min_persons
 """
+
+# The same report for at least 100 persons, with the parameter written in.
+MARKET_PERSONS_100_SQL = MARKET_PERSONS_SQL.replace(":min_persons", "100")
