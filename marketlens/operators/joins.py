@@ -46,16 +46,17 @@ def hot_keys(df: DataFrame, key: str, *, hot_share: float = HOT_SHARE, sample_fr
              max_splits: int = MAX_SPLITS, seed: int = 17) -> DataFrame:
     """Keys holding at least ``hot_share`` of ``df``'s rows, with a split count.
 
-    Returns ``(_hot_key, _splits)`` with at most ``1 / hot_share`` rows.
+    Returns ``(_hot_key, _splits)`` with at most ``1 / hot_share`` rows.  The
+    size of the sample is counted first (one small job), so the threshold is
+    a literal and the key counts need only one more aggregation.
     """
     sample = df.select(F.col(key).alias("_hot_key")).where(F.col("_hot_key").isNotNull())
     sample = sample.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
+    threshold = max(float(min_sampled_rows), sample.count() * hot_share)
     counts = sample.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_sampled"))
-    total = sample.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.lit(float(min_sampled_rows)), total * F.lit(hot_share))
     estimated_rows = F.col("_sampled") / F.lit(sample_fraction)
     splits = F.least(F.lit(max_splits), F.greatest(F.lit(2), F.ceil(estimated_rows / F.lit(rows_per_split)))).cast("int")
-    return counts.where(F.col("_sampled") >= threshold).select("_hot_key", splits.alias("_splits"))
+    return counts.where(F.col("_sampled") >= F.lit(threshold)).select("_hot_key", splits.alias("_splits"))
 
 
 # Hot-key lists already computed in this process, keyed by the large side's plan.
