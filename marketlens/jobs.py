@@ -57,38 +57,47 @@ def _rq(spark, d):
 # ---------------------------------------------------------------- pickers
 
 def market_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct households per named market, largest first (the market picker)."""
     return catalog.market_catalog(_hh(spark, tables_dir), _lk(spark, tables_dir))
 
 
 def market_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picker labels such as 'Name (1,234 HHs)' with the market code as text."""
     return catalog.market_options(market_catalog(spark, tables_dir))
 
 
 def zip_catalog(spark, tables_dir, dma_codes=MARKETS) -> DataFrame:
+    """Distinct households per postal code and market within the chosen markets."""
     return catalog.zip_catalog(_hh(spark, tables_dir), dma_codes)
 
 
 def top_zips(spark, tables_dir, dma_code=ONE_MARKET, k=50) -> DataFrame:
+    """The k postal codes of one market with the most households."""
     return catalog.top_zips(_hh(spark, tables_dir), dma_code, k)
 
 
 def zip_options(spark, tables_dir, dma_codes=MARKETS) -> DataFrame:
+    """Distinct postal codes of the chosen markets in text order, with their number."""
     return catalog.zip_options(_hh(spark, tables_dir), dma_codes)
 
 
 def zip_rank_within_market(spark, tables_dir, k=50) -> DataFrame:
+    """The top k postal codes of every market by distinct households."""
     return catalog.zip_rank_within_market(_hh(spark, tables_dir), k)
 
 
 def zip_market_overlap(spark, tables_dir) -> DataFrame:
+    """Postal codes that lie in more than one market."""
     return catalog.zip_market_overlap(_hh(spark, tables_dir))
 
 
 def approx_market_catalog(spark, tables_dir) -> DataFrame:
+    """Market catalog with approximate (HyperLogLog) household counts."""
     return catalog.approx_market_catalog(_hh(spark, tables_dir), _lk(spark, tables_dir))
 
 
 def approx_zip_catalog(spark, tables_dir, dma_codes=MARKETS) -> DataFrame:
+    """Postal-code catalog with approximate (HyperLogLog) household counts."""
     return catalog.approx_zip_catalog(_hh(spark, tables_dir), dma_codes)
 
 
@@ -121,140 +130,171 @@ def cohort_job(spark, tables_dir, dma_codes=MARKETS, zip_codes=()) -> DataFrame:
 
 
 def ethnicity_distribution(spark, tables_dir, dma_codes=MARKETS, zip_codes=(), k=10) -> DataFrame:
+    """The k largest ethnic groups of a selection, shares among those k."""
     return distributions.ethnicity_distribution(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes,
                                                 zip_codes, k)
 
 
 def summary_tiles(spark, tables_dir, dma_codes=MARKETS, zip_codes=()) -> DataFrame:
+    """The selection summary as the dashboard's four text tiles."""
     return cohort.summary_tiles(cohort_summary(spark, tables_dir, dma_codes, zip_codes), dma_codes)
 
 
 def cohort_percentiles(spark, tables_dir, dma_codes=ZIP_MARKETS, zip_codes=ZIPS) -> DataFrame:
+    """Exact age and income deciles of a selection."""
     return cohort.cohort_percentiles(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes)
 
 
 def approx_cohort_summary(spark, tables_dir, dma_codes=MARKETS, zip_codes=()) -> DataFrame:
+    """Exact head count and approximate medians of a selection."""
     return cohort.approx_cohort_summary(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes)
 
 
 def selection_check(spark, tables_dir, dma_codes=ZIP_MARKETS + ("0531", "999"), zip_codes=ZIPS) -> DataFrame:
+    """Which chosen markets and postal codes exist and have data."""
     return cohort.selection_check(_hh(spark, tables_dir), _pa(spark, tables_dir), _lk(spark, tables_dir),
                                   dma_codes, zip_codes)
 
 
 def cohort_export(spark, tables_dir, dma_codes=MARKETS, zip_codes=(), path: str | None = None) -> DataFrame:
+    """Write a selection's person rows, partitioned by market, and return them."""
     out = path or new_run_dir(spark, "cohort_export")
     return cohort.cohort_export(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes, out)
 
 
 def age_income_crosstab(spark, tables_dir, dma_codes=ZIP_MARKETS, zip_codes=ZIPS) -> DataFrame:
+    """Persons of a selection by age band and income band."""
     return distributions.age_income_crosstab(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes)
 
 
 def gender_age_pyramid(spark, tables_dir, dma_codes=MARKETS, zip_codes=()) -> DataFrame:
+    """Persons of a selection by age band and gender, zero-filled."""
     return distributions.gender_age_pyramid(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes)
 
 
 def median_income_by_education(spark, tables_dir, dma_codes=MARKETS, zip_codes=()) -> DataFrame:
+    """Exact median income per listed education level of a selection."""
     return cohort.median_income_by_education(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes)
 
 
 def notebook_market_report(spark, tables_dir, dma_code=ONE_MARKET, zip_codes=()) -> DataFrame:
+    """The notebook's whole profile of one market in one long table."""
     return distributions.notebook_market_report(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_code, zip_codes)
 
 
 def reliability_breakdown(spark, tables_dir) -> DataFrame:
+    """Person rows per market and reliability code, before the quality filter."""
     return cohort.reliability_breakdown(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- all markets
 
 def market_summaries(spark, tables_dir) -> DataFrame:
+    """Head count and exact medians of every market."""
     return markets.market_summaries(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 def zip_summaries(spark, tables_dir) -> DataFrame:
+    """Head count and exact medians of every market and postal code."""
     return markets.zip_summaries(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 def market_distributions(spark, tables_dir) -> DataFrame:
+    """The five dashboard distributions of every market."""
     return markets.market_distributions(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 def market_coverage(spark, tables_dir) -> DataFrame:
+    """Known age, income and education of every market."""
     return markets.market_coverage(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 def market_income_ranking(spark, tables_dir) -> DataFrame:
+    """Named markets ranked by exact median income."""
     return markets.market_income_ranking(_hh(spark, tables_dir), _pa(spark, tables_dir), _lk(spark, tables_dir))
 
 
 def market_index_vs_all(spark, tables_dir) -> DataFrame:
+    """Each market's age and income band shares against all markets, as an index."""
     return markets.market_index_vs_all(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 def similar_markets(spark, tables_dir, dma=ONE_MARKET, k=10) -> DataFrame:
+    """The k markets whose age mix is closest to the chosen market's."""
     return markets.similar_markets(_hh(spark, tables_dir), _pa(spark, tables_dir), dma, k)
 
 
 def market_segments(spark, tables_dir, k=5) -> DataFrame:
+    """Markets grouped into k segments of similar demographic mix."""
     return markets.market_segments(_hh(spark, tables_dir), _pa(spark, tables_dir), k)
 
 
 def income_imputation(spark, tables_dir) -> DataFrame:
+    """Income estimates for reliable persons whose income is missing."""
     return imputation.income_imputation(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- input checks
 
 def orphan_persons(spark, tables_dir) -> DataFrame:
+    """Person ids that match no household row."""
     return quality.orphan_persons(_hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 def market_code_mismatches(spark, tables_dir) -> DataFrame:
+    """Household market codes that match no lookup code as text."""
     return quality.market_code_mismatches(_hh(spark, tables_dir), _lk(spark, tables_dir))
 
 
 def repeated_location_rows(spark, tables_dir) -> DataFrame:
+    """Household rows delivered more than once."""
     return quality.repeated_location_rows(_hh(spark, tables_dir))
 
 
 def households_multi_address(spark, tables_dir) -> DataFrame:
+    """Households seen with more than one market or postal code."""
     return quality.households_multi_address(_hh(spark, tables_dir))
 
 
 def heavy_households(spark, tables_dir, k=20) -> DataFrame:
+    """The household ids with the most person rows."""
     return quality.heavy_households(_pa(spark, tables_dir), k)
 
 
 def attribute_value_audit(spark, tables_dir) -> DataFrame:
+    """Attribute values outside their documented domain."""
     return quality.attribute_value_audit(_pa(spark, tables_dir))
 
 
 def input_quality_report(spark, tables_dir) -> DataFrame:
+    """Row, null and distinct counts of every column the jobs read."""
     return quality.input_quality_report(_hh(spark, tables_dir), _pa(spark, tables_dir), _lk(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- loaders
 
 def load_households(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Load household files, quarantining malformed codes; returns the accepted rows."""
     base = out or new_run_dir(spark, "load_households")
     return loading.load_households(spark, table_path(tables_dir, "households"), f"{base}/households",
                                    f"{base}/households_quarantine")
 
 
 def load_person_attributes(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Load the seven profiling columns of the person files."""
     base = out or new_run_dir(spark, "load_person_attributes")
     return loading.load_person_attributes(spark, table_path(tables_dir, "person_attributes"),
                                           f"{base}/person_attributes")
 
 
 def load_dma_lookup(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Load the market lookup with the code as text."""
     base = out or new_run_dir(spark, "load_dma_lookup")
     return loading.load_dma_lookup(spark, table_path(tables_dir, "dma_lookup"), f"{base}/dma_lookup")
 
 
 def load_profile_requests(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Load the request log, collapse retries, quarantine requests without a market."""
     base = out or new_run_dir(spark, "load_profile_requests")
     return loading.load_profile_requests(spark, table_path(tables_dir, "profile_requests"),
                                          f"{base}/profile_requests", f"{base}/profile_requests_quarantine")
@@ -263,26 +303,32 @@ def load_profile_requests(spark, tables_dir, out: str | None = None) -> DataFram
 # ---------------------------------------------------------------- request log
 
 def answer_requests(spark, tables_dir) -> DataFrame:
+    """Every logged request with its selection's head count and medians."""
     return requests.answer_requests(_rq(spark, tables_dir), _hh(spark, tables_dir), _pa(spark, tables_dir))
 
 
 def popular_selections(spark, tables_dir, k=20) -> DataFrame:
+    """The k most requested selections."""
     return requests.popular_selections(_rq(spark, tables_dir), k)
 
 
 def request_cache_replay(spark, tables_dir) -> DataFrame:
+    """Which requests the 600-second profile cache would have served."""
     return requests.request_cache_replay(_rq(spark, tables_dir))
 
 
 def approx_popular_markets(spark, tables_dir) -> DataFrame:
+    """Market codes in at least 1% of requests, with their counts."""
     return requests.approx_popular_markets(_rq(spark, tables_dir))
 
 
 def request_daily_activity(spark, tables_dir) -> DataFrame:
+    """Requests, analysts, markets, requests without a market and late arrivals per UTC day."""
     return requests.request_daily_activity(_rq(spark, tables_dir))
 
 
 def precompute_popular_profiles(spark, tables_dir, k=20, path: str | None = None) -> DataFrame:
+    """Full profiles of the most requested selections, written per selection."""
     out = path or new_run_dir(spark, "popular_profiles")
     return requests.precompute_popular_profiles(_rq(spark, tables_dir), _hh(spark, tables_dir),
                                                 _pa(spark, tables_dir), k, out)
@@ -297,10 +343,12 @@ def _stored_rollup(spark, tables_dir, base: str | None = None) -> str:
 
 
 def profile_rollup(spark, tables_dir, base: str | None = None) -> DataFrame:
+    """Build and store the rollup, then return the stored rows."""
     return rollup.read_rollup(spark, _stored_rollup(spark, tables_dir, base))
 
 
 def rollup_refresh_markets(spark, tables_dir, dma_codes=MARKETS, base: str | None = None) -> DataFrame:
+    """Rebuild only the chosen markets' rows of a stored rollup; returns the whole store."""
     base = base if base else _stored_rollup(spark, tables_dir)
     return rollup.refresh_markets(_hh(spark, tables_dir), _pa(spark, tables_dir), base, dma_codes)
 
@@ -321,6 +369,7 @@ rollup_histograms = _from_rollup(rollup.rollup_histograms, ZIP_MARKETS, ZIPS)
 
 
 def rollup_consistency_check(spark, tables_dir, dma_codes=MARKETS, zip_codes=(), base: str | None = None):
+    """Differences between the direct profile and the rollup for a selection."""
     stored = rollup.read_rollup(spark, base or _stored_rollup(spark, tables_dir))
     direct = cohort.cohort_value_counts(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes)
     return rollup.consistency_check(direct, stored, dma_codes, zip_codes)
@@ -329,6 +378,7 @@ def rollup_consistency_check(spark, tables_dir, dma_codes=MARKETS, zip_codes=(),
 # ---------------------------------------------------------------- SQL
 
 def run_sql(spark, tables_dir, text: str = sql.MARKET_PERSONS_SQL, args=None) -> DataFrame:
+    """Run SQL text with bound parameters over the four tables."""
     tables = {"households": _hh(spark, tables_dir), "person_attributes": _pa(spark, tables_dir),
               "dma_lookup": _lk(spark, tables_dir), "profile_requests": _rq(spark, tables_dir)}
     return sql.run_sql(spark, tables, text, args if args is not None else {"min_persons": 100})
@@ -337,6 +387,7 @@ def run_sql(spark, tables_dir, text: str = sql.MARKET_PERSONS_SQL, args=None) ->
 # ---------------------------------------------------------------- streams
 
 def streaming_market_catalog(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Run the streaming market catalog over the household files and return its result."""
     base = out or new_run_dir(spark, "streaming_market_catalog")
     streams.streaming_market_catalog(spark, tables_dir, _lk(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
                                      file_glob="households.parquet")
@@ -344,6 +395,7 @@ def streaming_market_catalog(spark, tables_dir, out: str | None = None) -> DataF
 
 
 def streaming_request_answers(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Answer the request log as a stream and return the answers."""
     base = out or new_run_dir(spark, "streaming_request_answers")
     streams.streaming_request_answers(spark, tables_dir, _hh(spark, tables_dir), _pa(spark, tables_dir),
                                       f"{base}/out", f"{base}/checkpoint", file_glob="profile_requests.parquet")
@@ -351,6 +403,7 @@ def streaming_request_answers(spark, tables_dir, out: str | None = None) -> Data
 
 
 def request_volume_windows(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Count requests per market and hour as the log streams in; return the counts."""
     base = out or new_run_dir(spark, "request_volume_windows")
     streams.request_volume_windows(spark, tables_dir, f"{base}/out", f"{base}/checkpoint",
                                    file_glob="profile_requests.parquet")
@@ -358,6 +411,7 @@ def request_volume_windows(spark, tables_dir, out: str | None = None) -> DataFra
 
 
 def streaming_rollup(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Keep the rollup current from a stream of person files; return the stored rows."""
     base = out or new_run_dir(spark, "streaming_rollup")
     streams.streaming_rollup(spark, tables_dir, _hh(spark, tables_dir), f"{base}/store", f"{base}/checkpoint",
                              file_glob="person_attributes.parquet")
