@@ -137,7 +137,8 @@ def skew_safe_join(large: DataFrame, other: DataFrame, large_key: str, other_key
         return matched.unionByName(unmatched)
     # Hot-key tables hold at most 1 / hot_share entries each, so they travel with the plan as literal maps.
     def lookup(table, key):
-        return F.try_element_at(table, F.coalesce(F.col(key), F.lit("")))
+        # A missing or null key gives null: the row is not hot.
+        return F.try_element_at(table, F.col(key))
 
     def copies(n):
         return F.explode(F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0))))

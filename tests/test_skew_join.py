@@ -60,3 +60,12 @@ def test_broadcast_only_when_small(spark):
     big = spark.range(1000)
     assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in broadcast_if_small(big, 100)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_numeric_keys(spark):
+    # Made-up integer ids, one of them hot on the large side.
+    large = spark.createDataFrame([(7, i) for i in range(50)] + [(1, 0), (None, 0)], "k long, v int")
+    other = spark.createDataFrame([(7, "a"), (1, "b"), (None, "c")], "j long, w string")
+    got = skew_safe_join(large, other, "k", "j", splits={7: 4}, other_splits={})
+    assert bag(got.select("k", "v", "w").collect()) == bag(
+        large.join(other, large.k == other.j).select("k", "v", "w").collect())
