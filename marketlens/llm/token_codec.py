@@ -222,48 +222,31 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, ids)`` for every document; null and empty texts have no tokens.
-
-    ``vocabulary`` is the text of a vocabulary file; it is sent to the workers once (a few MB).
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(shared.value)
-        for batch in slices(batches, most=4 << 20):
-            offsets, ids = codec.encode(batch["text"])
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
-
-    texts = document_texts(docs, id_col, text_col)
-    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
-
-
-def token_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every text, decode the tokens again, and sum both up.
+def token_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text and decode the tokens again.
 
     Returns ``doc_id, n_tokens, ids_sha256`` (of the ids as little-endian
-    32-bit numbers) and ``decoded_sha256``.
+    32-bit numbers), ``decoded_sha256`` and the ``ids`` themselves.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
         for batch in slices(batches):
             offsets, ids = codec.encode(batch["text"])
             ids = ids.astype("<u4")
             each = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(np.diff(offsets)), pa.array([hashlib.sha256(x).hexdigest() for x in each]),
-                pa.array([hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in each])],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                batch["doc_id"], pa.array(np.diff(offsets)), pa.array([hashlib.sha256(x).hexdigest() for x in each], pa.string()),
+                pa.array([hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in each], pa.string()),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
 
     texts = document_texts(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(digest, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return texts.mapInArrow(encode, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's tokens and of what they decode to."""
-    return token_digests(read_corpus(spark, tables_dir), read_vocabulary())
+    return token_documents(read_corpus(spark, tables_dir), read_vocabulary()).drop("ids")

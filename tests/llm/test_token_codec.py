@@ -43,11 +43,10 @@ def test_tokens_are_those_of_the_library():
 def test_digests_and_arrays_of_documents(spark):
     texts = odd_texts(200)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
-    got = {r.doc_id: r for r in token_codec.token_digests(docs, token_codec.read_vocabulary()).collect()}
-    lists = {r.doc_id: r.ids for r in token_codec.encode_texts(docs, token_codec.read_vocabulary()).collect()}
+    got = {r.doc_id: r for r in token_codec.token_documents(docs, token_codec.read_vocabulary()).collect()}
     for i, (want, text) in enumerate(expected(texts)):
-        assert lists[i] == want
+        assert got[i].ids == want
         assert got[i].n_tokens == len(want)
         assert got[i].ids_sha256 == hashlib.sha256(struct.pack(f"<{len(want)}I", *want)).hexdigest()
         assert got[i].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
-    assert token_codec.token_digests(docs.limit(0), token_codec.read_vocabulary()).count() == 0
+    assert token_codec.token_documents(docs.limit(0), token_codec.read_vocabulary()).count() == 0
