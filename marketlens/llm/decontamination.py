@@ -191,9 +191,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leak_id")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak_id"), "left_anti")
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns.
+
+    Each row is judged by its own text where it is read; no row is moved.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(prepare(document_texts(docs), benchmark, "item_id", "text", None))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[found[0] for found in shared.value.search(pc.fill_null(batch["text"], ""))]] = False
+            yield batch.filter(pa.array(clean))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ SHARPNESS = 30.0      # how much more a closer text counts
 BLOCK = 512           # texts compared with the labelled ones at once
 
 KINDS_OF_CHARACTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", "\n", ".", ",;:", "!?", "#$%&*@~^", "|/\\_=+<>", "'\"()[]{}-`")
-KIND = np.zeros(256, np.int64)  # all others, and letters beyond ASCII, are like small letters
+KIND = np.zeros(256, np.int16)  # all others, and letters beyond ASCII, are like small letters
 for _i, _characters in enumerate(KINDS_OF_CHARACTERS, 1):
     KIND[list(_characters.encode())] = _i
 N_KINDS = len(KINDS_OF_CHARACTERS) + 1
@@ -133,9 +134,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't predicted to be of low quality, with all their columns."""
-    low = quality_scores(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_low_id")).distinct()
-    return docs.join(low, F.col("doc_id") == F.col("_low_id"), "left_anti")
+    """The rows of ``docs`` that aren't predicted to be of low quality, with all their columns.
+
+    Each row is judged by its own text where it is read; no row is moved.
+    """
+    learnt = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    shared = docs.sparkSession.sparkContext.broadcast(learn(document_texts(docs), learnt))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=4 << 20):
+            for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
+                yield part.filter(pa.array(shared.value.scores(features(pc.fill_null(part["text"], ""))) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ without a sort over the whole corpus.
 
 A corpus has too many offsets to shuffle.  The windows of ``length`` bytes are
 therefore taken in segments: neighbouring windows whose smallest anchor (a
-bucket of three quarters of the length) is at the same place.  Equal windows
-have equal anchors, so only segments with a common anchor are compared: whole
-ones first, and single windows only where segments differ in part.
+bucket of half the length) is at the same place.  The anchor is the core of
+its segment: a string that all its windows hold.  Where no other segment has
+the core, no window is repeated; where another has the whole content, all
+are.  Only segments between these cases are split into pieces, which are
+compared in the same way, down to single windows.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ LENGTH = 400
 FIRST_BUCKET = 8           # bytes in the first buckets
 BLOCK = 2 ** 19            # windows of a long text that are taken at once
 PLACE = np.uint64(2 * BLOCK - 1)
+PIECES = 16, 1             # windows in the pieces of each later round
 FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)  # odd, with well spread bits
 
 
@@ -61,21 +64,43 @@ def smallest_in_row(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:])
 
 
+def contents_of(windows: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Identifiers of runs of windows; the first and the last one cover all bytes of a run."""
+    return paired(paired(windows[start], windows[start + size - 1]), size.astype(np.uint64)).view(np.int64)
+
+
+def pieces(data: np.ndarray, length: int, width: int, place: int, start: int, size: int):
+    """Split a segment into pieces of ``width`` windows, counted from the place of its anchor.
+
+    Equal windows are equally far from their anchors, so they come into
+    pieces with the same core.
+    """
+    cores, windows = bucket_ids(data[start:start + size + length - 1], length - width + 1, length)
+    piece = (place - start - np.arange(size)) // width
+    first = np.flatnonzero(np.diff(piece, prepend=-1))
+    sizes = np.diff(first, append=size)
+    core = cores[place - start - piece[first] * width].view(np.int64)
+    return np.full(len(first), place), first + start, sizes, core, contents_of(windows, first, sizes)
+
+
 def segments(data: np.ndarray, length: int, block: int):
-    """Yield ``(start, size, anchor, content)`` arrays of the segments of each block of a text.
+    """Yield ``(place, start, size, core, content)`` arrays of the segments of each block of a text.
 
     No two windows of one segment are equal: their first smallest anchor
     would then be at two places.
     """
-    anchor_length = length * 3 // 4
+    anchor_length = length // 2
     for begin in range(0, len(data) - length + 1, block):
         anchors, windows = bucket_ids(data[begin:begin + block + length - 1], anchor_length, length)
         placed = (anchors & ~PLACE) | np.arange(len(anchors), dtype=np.uint64)
         place = (smallest_in_row(placed, length - anchor_length + 1) & PLACE).astype(np.int64)
         start = np.flatnonzero(np.diff(place, prepend=-1))
         size = np.diff(start, append=len(place))
-        content = paired(paired(windows[start], windows[start + size - 1]), size.astype(np.uint64))
-        yield start + begin, size, anchors[place[start]].view(np.int64), content.view(np.int64)
+        yield place[start] + begin, start + begin, size, anchors[place[start]].view(np.int64), contents_of(windows, start, size)
+
+
+SEGMENT = ["row", "place", "start", "size", "core", "content"]
+SEGMENT_SCHEMA = ", ".join(f"{name} long" for name in SEGMENT)
 
 
 def bytes_of(text: pa.Scalar) -> np.ndarray:
@@ -90,32 +115,41 @@ def batch_of(columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatc
 def segment_rows(length: int, block: int):
     def run(batches):
         for batch in batches:
-            columns = [[], [], [], [], []]
+            columns = [[] for _ in SEGMENT]
             for row, text in zip(batch["row"].to_numpy(), batch["text"]):
                 for found in segments(bytes_of(text), length, block):
                     for column, values in zip(columns, (np.full(len(found[0]), row), *found)):
                         column.append(values)
-            yield batch_of(columns, ["row", "start", "size", "anchor", "content"])
+            yield batch_of(columns, SEGMENT)
     return run
 
 
-def window_rows(length: int):
-    """The single windows of the segments listed in ``parts``."""
+def piece_rows(length: int, width: int):
     def run(batches):
         for batch in batches:
-            columns = [[], [], [], []]
+            columns = [[] for _ in SEGMENT]
             for row, text, parts in zip(batch["row"].to_numpy(), batch["text"], batch["parts"]):
                 data = bytes_of(text)
                 for part in parts.as_py():
-                    start, size = part["start"], part["size"]
-                    windows, = bucket_ids(data[start:start + size + length - 1], length)
-                    for column, values in zip(columns, (np.full(size, row), np.arange(start, start + size),
-                                                        np.full(size, part["anchor"]), windows.view(np.int64))):
+                    found = pieces(data, length, width, **part)
+                    for column, values in zip(columns, (np.full(len(found[0]), row), *found)):
                         column.append(values)
-            yield batch_of(columns, ["row", "start", "anchor", "window"])
+            yield batch_of(columns, SEGMENT)
     return run
 
 
+def compared(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of segments or pieces, those repeated as a whole, and those to split: one of each content
+    whose core has other contents too."""
+    again = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    common = staged(found.join(again, "core"), "common-segments")
+    contents = staged(common.groupBy("core", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place", "start", "size")).alias("one")), "segment-contents")
+    whole = common.join(contents.where("copies > 1").select("core", "content"), ["core", "content"]).select("row", "start", "size")
+    differing = contents.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    return whole, contents.join(differing, "core").select("one.*")
+
+
 def merged_spans(parts: pa.ListScalar, length: int) -> list[tuple[int, int]]:
     """The maximal runs of bytes that windows cover, from starts of windows and how many follow each other."""
     if parts.values is None or not len(parts.values):
@@ -156,26 +190,19 @@ def cut_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated under one id are documents of their own, which repeat each other.
 
     Returns ``doc_id, n_bytes, spans array<start, end>, kept binary``, with
-    offsets in bytes and ends exclusive.  ``length`` is at least 16; ``block``,
+    offsets in bytes and ends exclusive.  ``length`` is at least 32; ``block``,
     at most ``BLOCK``, bounds the memory a long text takes and not the result.
     """
     texts = staged(document_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
     long_texts = texts.where(F.octet_length("text") >= length).select("row", F.col("text").cast("binary").alias("text"))
-    found = staged(long_texts.mapInArrow(segment_rows(length, block), "row long, start long, size long, anchor long, content long"),
-                   "text-segments")
-    contents = staged(found.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "size")).alias("one")), "segment-contents")
-    whole = found.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("row", "start", "size")
-
-    in_part = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
-    parts = contents.join(in_part, "anchor").select("one.*", "anchor").groupBy("row").agg(
-        F.collect_list(F.struct("start", "size", "anchor")).alias("parts"))
-    windows = staged(long_texts.join(parts, "row").mapInArrow(
-        window_rows(length), "row long, start long, anchor long, window long"), "text-windows")
-    again = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
-    single = windows.join(again, ["anchor", "window"]).select("row", "start", F.lit(1).cast("long").alias("size"))
-
-    covered = whole.union(single).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
+    found = staged(long_texts.mapInArrow(segment_rows(length, block), SEGMENT_SCHEMA), "text-segments")
+    repeated, split = compared(found)
+    for width in PIECES:
+        parts = split.groupBy("row").agg(F.collect_list(F.struct("place", "start", "size")).alias("parts"))
+        found = staged(long_texts.join(parts, "row").mapInArrow(piece_rows(length, width), SEGMENT_SCHEMA), "text-segments")
+        whole, split = compared(found)
+        repeated = repeated.union(whole)
+    covered = repeated.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
     marked = texts.join(covered, "row", "left").select("doc_id", F.col("text").cast("binary").alias("text"), "parts")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return marked.mapInArrow(cut_rows(length), f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
