@@ -386,33 +386,35 @@ def run_sql(spark, tables_dir, text: str = sql.MARKET_PERSONS_SQL, args=None) ->
 
 # ---------------------------------------------------------------- streams
 
+def _files_of(tables_dir: str, table: str) -> str:
+    """A stream source that follows a table, be it one file or a folder of part files."""
+    return f"{tables_dir}/{{{table}}}.parquet"
+
+
 def streaming_market_catalog(spark, tables_dir, out: str | None = None) -> DataFrame:
     """Run the streaming market catalog over the household files and return its result."""
     base = out or new_run_dir(spark, "streaming_market_catalog")
-    streams.streaming_market_catalog(spark, tables_dir, _lk(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
-                                     file_glob="households.parquet")
+    streams.streaming_market_catalog(spark, _files_of(tables_dir, "households"), _lk(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
     return streams.read_streaming_catalog(spark, f"{base}/out")
 
 
 def streaming_request_answers(spark, tables_dir, out: str | None = None) -> DataFrame:
     """Answer the request log as a stream and return the answers."""
     base = out or new_run_dir(spark, "streaming_request_answers")
-    streams.streaming_request_answers(spark, tables_dir, _hh(spark, tables_dir), _pa(spark, tables_dir),
-                                      f"{base}/out", f"{base}/checkpoint", file_glob="profile_requests.parquet")
+    streams.streaming_request_answers(spark, _files_of(tables_dir, "profile_requests"), _hh(spark, tables_dir), _pa(spark, tables_dir),
+                                      f"{base}/out", f"{base}/checkpoint")
     return streams.read_streaming_answers(spark, f"{base}/out")
 
 
 def request_volume_windows(spark, tables_dir, out: str | None = None) -> DataFrame:
     """Count requests per market and hour as the log streams in; return the counts."""
     base = out or new_run_dir(spark, "request_volume_windows")
-    streams.request_volume_windows(spark, tables_dir, f"{base}/out", f"{base}/checkpoint",
-                                   file_glob="profile_requests.parquet")
+    streams.request_volume_windows(spark, _files_of(tables_dir, "profile_requests"), f"{base}/out", f"{base}/checkpoint")
     return streams.read_request_volume(spark, f"{base}/out")
 
 
 def streaming_rollup(spark, tables_dir, out: str | None = None) -> DataFrame:
     """Keep the rollup current from a stream of person files; return the stored rows."""
     base = out or new_run_dir(spark, "streaming_rollup")
-    streams.streaming_rollup(spark, tables_dir, _hh(spark, tables_dir), f"{base}/store", f"{base}/checkpoint",
-                             file_glob="person_attributes.parquet")
+    streams.streaming_rollup(spark, _files_of(tables_dir, "person_attributes"), _hh(spark, tables_dir), f"{base}/store", f"{base}/checkpoint")
     return rollup.read_rollup(spark, f"{base}/store")

@@ -38,12 +38,11 @@ HOT_SHARE = 0.001          # a key with >= 0.1% of the sampled rows is hot (<= 1
 SAMPLE_FRACTION = 0.01     # share of the large side's keys sampled to find hot keys
 MIN_SAMPLED_ROWS = 20      # below this many sampled rows a key is never hot
 ROWS_PER_SPLIT = 1_000_000  # target rows of one hot key per join task
-MAX_SPLITS = 1024
 
 
 def hot_keys(df: DataFrame, key: str, *, hot_share: float = HOT_SHARE, sample_fraction: float = SAMPLE_FRACTION,
              min_sampled_rows: int = MIN_SAMPLED_ROWS, rows_per_split: int = ROWS_PER_SPLIT,
-             max_splits: int = MAX_SPLITS, seed: int = 17) -> DataFrame:
+             seed: int = 17) -> DataFrame:
     """Keys holding at least ``hot_share`` of ``df``'s rows, with a split count.
 
     Returns ``(_hot_key, _splits)`` with at most ``1 / hot_share`` rows.  The
@@ -55,7 +54,7 @@ def hot_keys(df: DataFrame, key: str, *, hot_share: float = HOT_SHARE, sample_fr
     threshold = max(float(min_sampled_rows), sample.count() * hot_share)
     counts = sample.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_sampled"))
     estimated_rows = F.col("_sampled") / F.lit(sample_fraction)
-    splits = F.least(F.lit(max_splits), F.greatest(F.lit(2), F.ceil(estimated_rows / F.lit(rows_per_split)))).cast("int")
+    splits = F.greatest(F.lit(2), F.ceil(estimated_rows / F.lit(rows_per_split))).cast("int")
     return counts.where(F.col("_sampled") >= F.lit(threshold)).select("_hot_key", splits.alias("_splits"))
 
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +31,7 @@ from marketlens.functions.bands import (
     level_position,
 )
 from marketlens.functions.columns import pct_label, percent, with_share
+from marketlens.session import new_run_dir
 
 # Person columns the profiles count, in report order.
 PROFILE_ATTRIBUTES = (
@@ -69,16 +69,17 @@ def value_counts(rows: DataFrame, keys: Sequence[str] = (), attributes: Sequence
 
 
 def shared(vc: DataFrame) -> DataFrame:
-    """Keep a value-count table for reports that read it more than once.
+    """Write a value-count table once for reports that read it more than once.
 
     Several reports of one profile filter the same value counts in different
     ways; Catalyst pushes each filter below the aggregation, so without this
     every report would repeat the join.  The table is small (one row per key
-    and value: a few thousand for a selection, a few per market and value
-    for all markets), so keeping it is cheap; a lost executor only means it
-    is recomputed from its lineage, and the block manager may evict it.
+    and value).  It gets a fresh folder on every call, so a report never
+    shows what earlier input files held.
     """
-    return vc.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_run_dir(vc.sparkSession, "value_counts")
+    vc.write.parquet(path)
+    return vc.sparkSession.read.schema(vc.schema).parquet(path)
 
 
 def _int_values(vc: DataFrame, attribute: str) -> DataFrame:

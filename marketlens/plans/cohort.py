@@ -186,14 +186,14 @@ def selection_check(households, persons, lookup, dma_codes: Sequence, zip_codes:
     """Which chosen markets and postal codes exist and have data.
 
     ``kind, value, known, households, persons``; an empty market list gives
-    one ``error`` row instead of failing.
+    an ``error`` row, and its postal codes are unknown.
     """
     spark = households.sparkSession
     markets = list(dict.fromkeys(as_codes(dma_codes)))
     zips = list(dict.fromkeys(as_codes(zip_codes)))
     schema = "kind string, value string, known boolean, households bigint, persons bigint"
     if not markets:
-        entries = [("error", "no market selected", None, None, None)]
+        entries = [("error", "no market selected", None, None, None)] + [("zip", z, False, 0, 0) for z in zips]
         return spark.createDataFrame(entries, schema)
     wanted = spark.createDataFrame([("market", v) for v in markets] + [("zip", v) for v in zips],
                                    "kind string, value string")

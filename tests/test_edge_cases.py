@@ -144,4 +144,4 @@ def test_full_profile_equals_its_parts(t):
 
 def test_selection_check_without_markets(t):
     out = cohort.selection_check(t.households, t.persons, t.lookup, [], ["00001"]).collect()
-    assert [(r.kind, r.value, r.known) for r in out] == [("error", "no market selected", None)]
+    assert [tuple(r) for r in out] == [("error", "no market selected", None, None, None), ("zip", "00001", False, 0, 0)]
