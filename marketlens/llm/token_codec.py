@@ -27,8 +27,9 @@ from marketlens.llm.words import slices, split_words
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
-REMEMBERED_PIECES = 1_200_000  # word pieces kept encoded between batches; beyond that the memory starts anew
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PIECES = 300_000  # word pieces kept encoded between batches; beyond that the memory starts anew
+REMEMBERED_PAIRS = 300_000
+TEXT_BYTES = 4 << 20         # text encoded at once
 
 
 # Most words have only characters that are normalised letter by letter; they are cut here, which is ten times
@@ -232,7 +233,7 @@ def token_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_BYTES):
             offsets, ids = codec.encode(batch["text"])
             ids = ids.astype("<u4")
             each = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
