@@ -141,12 +141,13 @@ def piece_rows(length: int, width: int):
 def compared(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of segments or pieces, those repeated as a whole, and those to split: one of each content
     whose core has other contents too."""
-    again = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    # Cores are written before they are joined: a core that a large share of segments has can then be split.
+    again = staged(found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "common-cores")
     common = staged(found.join(again, "core"), "common-segments")
     contents = staged(common.groupBy("core", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place", "start", "size")).alias("one")), "segment-contents")
     whole = common.join(contents.where("copies > 1").select("core", "content"), ["core", "content"]).select("row", "start", "size")
-    differing = contents.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    differing = staged(contents.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "differing-cores")
     return whole, contents.join(differing, "core").select("one.*")
 
 
