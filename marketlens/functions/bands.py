@@ -79,9 +79,6 @@ AGE_DOMAIN = (0, 119)
 INCOME_DOMAIN = (6, 2500)
 GENDER_VALUES = ("Male", "Female", "Unknown")
 
-# Placeholder household id delivered for persons without a real household.
-PLACEHOLDER_LUID = "0000000000000000"
-
 
 def level_position(col: Column, levels: tuple[str, ...] = EDUCATION_LEVELS) -> Column:
     """1-based position of ``col`` in ``levels``; null when not listed."""

@@ -68,7 +68,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str] = (), attributes: Sequence
         F.count(F.lit(1)).alias("cnt"))
 
 
-def shared(vc: DataFrame) -> DataFrame:
+def shared(vc: DataFrame, name: str = "value_counts") -> DataFrame:
     """Write a value-count table once for reports that read it more than once.
 
     Several reports of one profile filter the same value counts in different
@@ -77,7 +77,7 @@ def shared(vc: DataFrame) -> DataFrame:
     and value).  It gets a fresh folder on every call, so a report never
     shows what earlier input files held.
     """
-    path = new_run_dir(vc.sparkSession, "value_counts")
+    path = new_run_dir(vc.sparkSession, name)
     vc.write.parquet(path)
     return vc.sparkSession.read.schema(vc.schema).parquet(path)
 

@@ -144,7 +144,7 @@ def cohort_export(households, persons, dma_codes, zip_codes, path: str) -> DataF
     """Write the cohort rows (with market and postal code) below ``path``,
     partitioned by market, replacing what the folder held; return what was written."""
     rows = cohort_rows(households, persons, dma_codes, zip_codes, keep=("dma", "zipcode"))
-    rows.write.mode("overwrite").partitionBy("dma").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dma").parquet(path)
     spark = households.sparkSession
     schema = ("zipcode string, exact_age int, gender string, ethnic_group string, "
               "est_income_amt_thousands int, education_level string, dma string")

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.bands import AGE_BANDS
-from marketlens.plans.cohort import reliable_join_rows
+from marketlens.operators.profile import shared
+from marketlens.plans.cohort import join_persons, reliable_persons
 
 LEVELS = (
     ("zip_age_education", ("dma", "zipcode", "age_band", "education")),
@@ -87,5 +88,11 @@ def impute_income(rows: DataFrame, min_support: int = MIN_SUPPORT, shrink: float
 
 
 def income_imputation(households: DataFrame, persons: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Income estimates for every reliable person with a market and no known income."""
-    return impute_income(reliable_join_rows(households, persons), min_support)
+    """Income estimates for every reliable person with a market and no known income.
+
+    Rows carry the household id (``luid``).  The joined rows are written once:
+    every level of groups reads them again.
+    """
+    located = households.where(F.col("dma").isNotNull())
+    rows = join_persons(located, reliable_persons(persons), keep=("luid", "dma", "zipcode"), all_households=households)
+    return impute_income(shared(rows, "located_persons"), min_support)

@@ -22,16 +22,19 @@ CACHE_TTL_SECONDS = 600
 
 
 def normalized_selections(requests: DataFrame) -> DataFrame:
-    """Add ``sel_dmas``/``sel_zips`` (sorted distinct lists) and ``selection_key``.
+    """Add ``sel_dmas``/``sel_zips`` (sorted distinct lists), ``selection_key`` and ``selection``.
 
     The key is the sorted market codes joined by ',', then '|', then the
-    sorted postal codes joined by ','.
+    sorted postal codes joined by ','.  It is for display: lists that hold
+    nulls or empty codes can share one.  ``selection`` is a short id that
+    only equal lists share, to group and join on.
     """
     d = F.array_sort(F.array_distinct(F.col("dma_codes")))
     z = F.array_sort(F.array_distinct(F.coalesce(F.col("zip_codes"), F.array().cast("array<string>"))))
     return (requests.withColumn("sel_dmas", d).withColumn("sel_zips", z)
             .withColumn("selection_key", F.concat(F.array_join("sel_dmas", ","), F.lit("|"),
-                                                  F.array_join("sel_zips", ","))))
+                                                  F.array_join("sel_zips", ",")))
+            .withColumn("selection", F.unhex(F.md5(F.to_json(F.struct("sel_dmas", "sel_zips")).cast("binary")))))
 
 
 def cell_value_counts(households: DataFrame, persons: DataFrame, attributes=P.PROFILE_ATTRIBUTES) -> DataFrame:
@@ -39,29 +42,29 @@ def cell_value_counts(households: DataFrame, persons: DataFrame, attributes=P.PR
     return P.value_counts(reliable_join_rows(households, persons), ("dma", "zipcode"), attributes)
 
 
-def selection_value_counts(selections: DataFrame, cells: DataFrame) -> DataFrame:
-    """``selection_key, attribute, value, cnt`` for distinct selections.
+def selection_value_counts(selections: DataFrame, cells: DataFrame, key: str = "selection") -> DataFrame:
+    """``key, attribute, value, cnt`` for distinct selections.
 
-    ``selections`` has ``selection_key, sel_dmas, sel_zips``; ``cells`` has
+    ``selections`` has ``sel_dmas, sel_zips`` and the column ``key``; ``cells`` has
     ``dma, zipcode, attribute, value, cnt``.  A selection without postal
     codes takes its markets' totals (null postal codes included); one with
     postal codes takes the cells of those codes whose market is selected.
     """
-    sel = selections.select("selection_key", "sel_dmas", "sel_zips").distinct()
+    sel = selections.select(key, "sel_dmas", "sel_zips").distinct()
     by_market = cells.groupBy(F.col("dma").alias("cell_dma"), "attribute", "value").agg(F.sum("cnt").alias("cnt"))
     # A popular market appears in many selections; the salted join spreads its selections over several
     # tasks.  The cell side holds at most one row per market (or postal code) and value, so it is never
     # split, only copied for the hot markets.
     whole = skew_safe_join(
-        sel.where(F.size("sel_zips") == 0).select("selection_key", F.explode("sel_dmas").alias("dma")),
+        sel.where(F.size("sel_zips") == 0).select(key, F.explode("sel_dmas").alias("dma")),
         by_market, "dma", "cell_dma", other_splits={}, salt_by="content").select(
-        "selection_key", "attribute", "value", "cnt")
+        key, "attribute", "value", "cnt")
     zipped = skew_safe_join(
-        sel.where(F.size("sel_zips") > 0).select("selection_key", "sel_dmas", F.explode("sel_zips").alias("zip")),
+        sel.where(F.size("sel_zips") > 0).select(key, "sel_dmas", F.explode("sel_zips").alias("zip")),
         cells, "zip", "zipcode", other_splits={}, salt_by="content")
     zipped = zipped.where(F.array_contains(F.col("sel_dmas"), F.col("dma"))).select(
-        "selection_key", "attribute", "value", "cnt")
-    return whole.unionByName(zipped).groupBy("selection_key", "attribute", "value").agg(F.sum("cnt").alias("cnt"))
+        key, "attribute", "value", "cnt")
+    return whole.unionByName(zipped).groupBy(key, "attribute", "value").agg(F.sum("cnt").alias("cnt"))
 
 
 def numeric_cells(households: DataFrame, persons: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def answer_requests(requests: DataFrame, households: DataFrame, persons: DataFra
     """Every accepted request with its selection's head count and exact medians."""
     acc = normalized_selections(accepted_requests(requests))
     cells = numeric_cells(households, persons)
-    summaries = P.summary(selection_value_counts(acc, cells), keys=("selection_key",))
-    out = acc.select("request_id", "selection_key").join(summaries, "selection_key", "left")
+    summaries = P.summary(selection_value_counts(acc, cells), keys=("selection",))
+    out = acc.select("request_id", "selection").join(summaries, "selection", "left")
     return out.select("request_id", F.coalesce(F.col("total_persons"), F.lit(0)).cast("long").alias("total_persons"),
                       "median_age", "median_income")
 
@@ -107,11 +110,11 @@ def precompute_popular_profiles(requests: DataFrame, households: DataFrame, pers
     """
     top = popular_selections(requests, k).select("selection_key", F.col("dma_codes").alias("sel_dmas"),
                                                   F.col("zip_codes").alias("sel_zips"))
-    vc = selection_value_counts(top, cell_value_counts(households, persons))
+    vc = selection_value_counts(top, cell_value_counts(households, persons), key="selection_key")
     prof = P.full_profile(vc, keys=("selection_key",))
     if path is None:
         return prof
-    prof.write.mode("overwrite").partitionBy("dimension").parquet(path)
+    prof.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dimension").parquet(path)
     schema = ("selection_key string, bucket string, position int, cnt bigint, pct double, pct_label string, "
               "dimension string")
     back = prof.sparkSession.read.schema(schema).parquet(path)

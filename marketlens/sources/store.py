@@ -65,7 +65,7 @@ def write_version(df: DataFrame, base: str, version: int, partition_by: tuple[st
     path = version_path(base, version)
     if cluster_by:
         df = df.repartition(*cluster_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

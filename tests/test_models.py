@@ -44,3 +44,9 @@ def test_segments_cover_every_market(small):
     n_markets = reliable_join_rows(small.households, small.persons).select("dma").distinct().count()
     assert seg.count() == n_markets
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_estimates_name_their_household(small):
+    est = imputation.income_imputation(small.households, small.persons)
+    assert est.count() > 0
+    assert est.join(small.households, ["luid", "dma"], "left_anti").count() == 0

@@ -1,10 +1,11 @@
 """Request-log reports checked against straightforward Python versions."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pandas as pd
 
-from marketlens.plans import loading, requests
+from marketlens.plans import cohort, loading, requests
 
 
 def sequential_replay(acc: pd.DataFrame) -> dict:
@@ -25,7 +26,6 @@ def sequential_replay(acc: pd.DataFrame) -> dict:
 def test_cache_replay_on_a_busy_key(spark):
     # Made-up log: one key asked every 70 s for three hours (long chains of misses), with equal
     # timestamps, gaps of exactly 600 s, and a second key.
-    import datetime as dt
     base = dt.datetime(2026, 1, 5, 9, 0, 0)
     rows, rid = [], 0
     for i in range(160):
@@ -103,3 +103,15 @@ def test_daily_activity_uses_utc_days_in_any_session_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == want
+
+
+def test_odd_selections_do_not_add_up(spark, small):
+    # Made-up requests whose lists look alike when written as text.
+    asked = [(1, ["531"], []), (2, ["531", None], []), (3, ["531"], [""]), (4, ["531"], None)]
+    log = spark.createDataFrame(
+        [(i, dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 5), "an-1", d, z) for i, d, z in asked],
+        "request_id long, requested_at timestamp, received_at timestamp, user_ref string, dma_codes array<string>, zip_codes array<string>")
+    got = {r.request_id: r.total_persons for r in requests.answer_requests(log, small.households, small.persons).collect()}
+    whole = cohort.cohort_summary(small.households, small.persons, ["531"]).first().total_persons
+    assert whole > 0
+    assert got == {1: whole, 2: whole, 3: 0, 4: whole}

@@ -26,7 +26,7 @@ def test_household_load_splits_every_row(spark, tables, scratch):
     assert bag(accepted.unionByName(rejected.drop("reason")).collect()) == bag(tables.households.collect())
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"null_luid", "bad_dma", "bad_zipcode"}
-    bad = rejected.where((F.col("reason") == "bad_dma") & F.col("dma").rlike(r"^[0-9]{3}\\z"))
+    bad = rejected.where((F.col("reason") == "bad_dma") & F.col("dma").rlike(r"^[0-9]{3}\z"))
     assert bad.count() == 0
 
 
@@ -47,3 +47,13 @@ def test_popular_profiles_are_written_per_selection(spark, small, scratch):
     assert keys <= top
     again = requests.precompute_popular_profiles(small.requests, small.households, small.persons, 5, scratch + "/p")
     assert again.count() == n
+
+
+def test_export_replaces_all_markets_in_dynamic_sessions(spark, small, scratch):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        cohort.cohort_export(small.households, small.persons, ["531", "702"], [], scratch + "/e")
+        out = cohort.cohort_export(small.households, small.persons, ["531"], [], scratch + "/e")
+        assert {r.dma for r in out.select("dma").distinct().collect()} == {"531"}
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
