@@ -14,9 +14,11 @@ def components(links: DataFrame) -> DataFrame:
     Every round each node takes the smallest label among its neighbours and
     then the label of that label, so far ends of a chain come together in a
     logarithmic number of rounds.  Rounds are written to the shared folder.
+
+    ``links`` is evaluated once, so it may differ from one evaluation to the next.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct()
-    edges = staged(both, "links")
+    given = staged(links.select("a", "b").where("a != b"), "links")
+    edges = staged(given.union(given.select("b", "a")).distinct(), "links")
     labels = staged(edges.groupBy("a").agg(F.min("b").alias("b")).select(
         F.col("a").alias("node"), F.least("a", "b").alias("component")), "labels")
     while True:
