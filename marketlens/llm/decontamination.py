@@ -7,6 +7,9 @@ the same telling words are close.  Passages that are close to a benchmark
 passage there are candidates; a candidate counts if enough of the benchmark
 passage's words stand in the document in the same order, and its answer too
 where there is one.
+
+A benchmark passage that is longer than those of documents is looked for by
+overlapping pieces; where some are found, the whole of it is compared.
 """
 
 from __future__ import annotations
@@ -41,11 +44,22 @@ def decompose(rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence."""
-    best = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        best[1:] = np.maximum.accumulate(np.where(b == word, best[:-1] + 1, best[1:]))
-    return int(best[-1])
+    """Length of the longest common subsequence, by one addition of ``len(a)`` bits for each word of ``b``."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every = left = (1 << len(a)) - 1
+    for word in b.tolist():
+        if word in places:
+            here = left & places[word]
+            left = (left + here | left - here) & every
+    return len(a) - left.bit_count()
+
+
+def pieces_of(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``(item, start)`` of the pieces of each item, as long as documents' passages and starting at every half."""
+    starts = [np.arange(0, max(1, len(w) - HALF_PASSAGE), HALF_PASSAGE) for w in words]
+    return np.repeat(np.arange(len(words)), [len(s) for s in starts]), np.concatenate([*starts, np.zeros(0, np.int64)]).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -57,61 +71,78 @@ class Benchmark:
     answers: list[np.ndarray]
     vocabulary: pa.Array
     places: np.ndarray
-    items: np.ndarray
-    least: np.ndarray       # telling words that a passage must share with each item
-    told_from: np.ndarray   # word i tells of the items told[told_from[i]:told_from[i + 1]]
+    pieces: np.ndarray
+    item_of: np.ndarray     # the item that each piece belongs to
+    piece_from: np.ndarray  # and the word of it that the piece starts at
+    least: np.ndarray       # telling words that a passage must share with each piece
+    told_from: np.ndarray   # word i tells of the pieces told[told_from[i]:told_from[i + 1]]
     told: np.ndarray
 
     def passages(self, offsets: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, start, item)`` of passages with enough telling words of an item; starts count words of all texts."""
+        """``(text, start, piece)`` of passages with enough telling words of a piece; starts count words of all texts."""
         halves = np.concatenate([[0], np.cumsum(-(-np.diff(offsets) // HALF_PASSAGE) + 1)])  # one more parts texts
         at = np.flatnonzero(codes >= 0)
         text = np.searchsorted(offsets, at, "right") - 1
         half = halves[text] + (at - offsets[text]) // HALF_PASSAGE
         n = np.diff(self.told_from)[codes[at]]
         ends = np.cumsum(n)
-        item = self.told[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.told_from[codes[at]] - ends + n, n)]
-        votes, count = np.unique(np.repeat(half, n) * len(self.items) + item, return_counts=True)
-        after = np.searchsorted(votes, votes + len(self.items))
+        piece = self.told[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.told_from[codes[at]] - ends + n, n)]
+        votes, count = np.unique(np.repeat(half, n) * len(self.pieces) + piece, return_counts=True)
+        after = np.searchsorted(votes, votes + len(self.pieces))
         follows = after < len(votes)
-        follows[follows] = votes[after[follows]] == votes[follows] + len(self.items)
+        follows[follows] = votes[after[follows]] == votes[follows] + len(self.pieces)
         both = count.copy()
         both[follows] += count[after[follows]]
-        for vote in votes[both >= self.least[votes % len(self.items)]]:
-            text = int(np.searchsorted(halves, vote // len(self.items), "right")) - 1
-            yield text, int(offsets[text] + (vote // len(self.items) - halves[text]) * HALF_PASSAGE), int(vote % len(self.items))
+        for vote in votes[both >= self.least[votes % len(self.pieces)]]:
+            text = int(np.searchsorted(halves, vote // len(self.pieces), "right")) - 1
+            yield text, int(offsets[text] + (vote // len(self.pieces) - halves[text]) * HALF_PASSAGE), int(vote % len(self.pieces))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """``(text, item, cosine, share of the item's words in order)`` of each match."""
         offsets, codes = coded(texts, self.vocabulary)
-        found: dict[tuple[int, int], tuple[float, float]] = {}
-        for text, start, item in self.passages(offsets, codes) if len(self.items) else ():
-            words, end = self.words[item], offsets[text + 1]
+        near: dict[tuple[int, int], list[tuple[int, float]]] = {}  # where the item would start, by its pieces
+        for text, start, piece in self.passages(offsets, codes) if len(self.pieces) else ():
             # Words outside the vocabulary have the last place, which is 0.
-            place = self.places[codes[start : min(end, start + 2 * HALF_PASSAGE)]].sum(0)
-            cosine = float(place @ self.items[item] / max(np.linalg.norm(place), 1e-9))
-            if cosine < MIN_COSINE:
-                continue
-            region = codes[max(offsets[text], start - len(words) // 2) : min(end, start + 2 * HALF_PASSAGE + len(words) // 2)]
-            share = common_in_order(words, region) / len(words)
-            if share >= MIN_COMMON and np.isin(self.answers[item], region).all() and share > found.get((text, item), (0, 0))[1]:
-                found[text, item] = cosine, share
-        yield from ((*where, *match) for where, match in found.items())
-
-
-def telling_words(words: list[np.ndarray], n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which items each word tells of, as ``(ends, items)``, and how many telling words a passage must have of each.
-
-    Words tell of an item if few other items use them; an item without such words has its five least used ones.
+            place = self.places[codes[start : min(offsets[text + 1], start + 2 * HALF_PASSAGE)]].sum(0)
+            cosine = float(place @ self.pieces[piece] / max(np.linalg.norm(place), 1e-9))
+            if cosine >= MIN_COSINE:
+                near.setdefault((text, int(self.item_of[piece])), []).append((start - int(self.piece_from[piece]), cosine))
+        for (text, item), starts in near.items():
+            words, best = self.words[item], (0.0, 0.0)
+            for first, last, cosine in joined(starts, len(words) // 4):
+                end = last + max(len(words), 2 * HALF_PASSAGE) + len(words) // 2
+                region = codes[max(offsets[text], first - len(words) // 2) : max(offsets[text], min(offsets[text + 1], end))]
+                share = common_in_order(words, region) / len(words)
+                if share >= MIN_COMMON and share > best[1] and np.isin(self.answers[item], region).all():
+                    best = cosine, share
+            if best[1]:
+                yield text, item, *best
+
+
+def joined(starts: list[tuple[int, float]], width: int) -> Iterator[tuple[int, int, float]]:
+    """``(first, last, greatest cosine)`` of starts that are at most ``width`` words apart."""
+    group: list[tuple[int, float]] = []
+    for start in sorted(starts):
+        if group and start[0] - group[0][0] > width:
+            yield group[0][0], group[-1][0], max(c for _, c in group)
+            group = []
+        group.append(start)
+    yield group[0][0], group[-1][0], max(c for _, c in group)
+
+
+def telling_words(words: list[np.ndarray], item_of: np.ndarray, piece_from: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which pieces each word tells of, as ``(ends, pieces)``, and how many telling words a passage must have of each.
+
+    Words tell of an item if few other items use them; a piece without such words has its five least used ones.
     """
-    sets = [np.unique(w) for w in words]
-    used = np.bincount(np.concatenate([*sets, np.zeros(0, np.int64)]).astype(np.int64), minlength=n_words)
+    used = np.bincount(np.concatenate([*map(np.unique, words), np.zeros(0, np.int64)]).astype(np.int64), minlength=n_words)
+    sets = [np.unique(words[i][at : at + 2 * HALF_PASSAGE]) for i, at in zip(item_of, piece_from)]
     telling = [s[used[s] <= max(2, 0.02 * len(words))] for s in sets]
     telling = [t if len(t) >= 3 else s[np.argsort(used[s], kind="stable")[:5]] for t, s in zip(telling, sets)]
     word = np.concatenate([*telling, np.zeros(0, np.int64)]).astype(np.int64)
-    item = np.repeat(np.arange(len(words)), [len(t) for t in telling])
+    piece = np.repeat(np.arange(len(sets)), [len(t) for t in telling])
     ends = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=n_words))])
-    return ends, item[np.argsort(word, kind="stable")], np.array([max(1, np.ceil(MIN_TELLING * len(t))) for t in telling], np.int64)
+    return ends, piece[np.argsort(word, kind="stable")], np.array([max(1, np.ceil(MIN_TELLING * len(t))) for t in telling], np.int64)
 
 
 def coded(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -157,13 +188,16 @@ def prepare(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, a
     rows = np.zeros((len(words), len(vocabulary)), np.float32)
     for row, said in zip(rows, words):
         np.add.at(row, said, weight[said])
-    ends, told, least = telling_words(words, len(vocabulary))
     directions = decompose(rows, DIRECTIONS) if len(rows) else np.zeros((len(vocabulary), 1), np.float32)
-    items = rows @ directions
+    places = np.vstack([directions * weight[:, None], np.zeros((1, directions.shape[1]))]).astype(np.float32)
+    item_of, piece_from = pieces_of(words)
+    ends, told, least = telling_words(words, item_of, piece_from, len(vocabulary))
+    pieces = np.zeros((len(item_of), directions.shape[1]), np.float32)
+    for piece, i, at in zip(pieces, item_of, piece_from):
+        piece[:] = places[words[i][at : at + 2 * HALF_PASSAGE]].sum(0)
     return Benchmark(
         given["id"].combine_chunks().take(pa.array(real, pa.int64())), words, [every[len(given) + i] for i in real], vocabulary,
-        np.vstack([directions * weight[:, None], np.zeros((1, directions.shape[1]))]).astype(np.float32),
-        items / np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9), least, ends, told)
+        places, pieces / np.maximum(np.linalg.norm(pieces, axis=1, keepdims=True), 1e-9), item_of, piece_from, least, ends, told)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",

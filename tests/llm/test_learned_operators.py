@@ -46,6 +46,19 @@ def test_benchmark_passages_are_found_also_when_reworded(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_long_benchmark_passages_are_found(spark):
+    rng = random.Random(12)
+    items = [prose(rng, n) for n in (65, 150, 400, 3000)]
+    reworded = [" ".join(w if i % 4 else "other" for i, w in enumerate(t.split())) for t in items]
+    partly = [" ".join(t.split()[: len(t.split()) // 3]) for t in items]
+    texts = [f"{prose(rng, 77)} {t} {prose(rng, 200)}" for t in items + reworded + partly]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items + [prose(rng, 30) for _ in range(20)])], "item_id int, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 4) for i in range(8)}
+    assert all(r.common == 1 for r in found if r.doc_id < 4)
+
+
 def test_answers_must_be_there(spark):
     rng = random.Random(1)
     question = prose(rng, 25)
