@@ -48,7 +48,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """``(conv_id, leaf, message_id, height)`` for every way from a first message to a last one.
 
     ``height`` counts replies from the message down to the leaf.  A parent
-    that is missing makes its reply a first message.
+    that is missing makes its reply a first message.  ``conv_id`` must not be
+    null, since joins match no nulls.
     """
     nodes = staged(messages.select("conv_id", "message_id", "parent_id"), "chat-replies")
     known = nodes.select("conv_id", F.col("message_id").alias("parent_id")).distinct()
@@ -75,11 +76,13 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1, learn_rol
     ``messages`` has ``conv_id, message_id, parent_id, role, text, score``
     (see :func:`linear_replies`); a path's score is its messages' mean, and
     of equal scores the longer path and then the smaller leaf id comes first.
-    Roles may hold any text.  An empty table gives an empty one.
+    Roles may hold any text.  Messages with a null ``conv_id`` are one
+    conversation.  An empty table gives an empty one.
 
     Returns ``conv_id, path_rank, path_score, formatted, loss_mask``; the
     mask lists ``(start, length)`` in code points of the texts to learn from.
     """
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))  # joins match a null inside a struct
     path = Window.partitionBy("conv_id", "leaf")
     in_order = path.orderBy(F.desc("height"))
     content = messages.select("conv_id", "message_id", "role", "text", "score").dropDuplicates(["conv_id", "message_id"])
@@ -95,7 +98,7 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1, learn_rol
         F.avg("score").alias("path_score"))
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("path_score"), F.desc(F.size("turns")), "leaf"))
     return texts.withColumn("path_rank", rank).where(F.col("path_rank") <= paths_per_tree).select(
-        "conv_id", "path_rank", "path_score", F.array_join("turns.turn", "").alias("formatted"),
+        "conv_id.conv_id", "path_rank", "path_score", F.array_join("turns.turn", "").alias("formatted"),
         F.array_compact("turns.mask").alias("loss_mask"))
 
 

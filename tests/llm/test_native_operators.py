@@ -65,6 +65,13 @@ def test_chats_read_back_as_they_were(spark):
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(learnt), sha(learnt))
 
 
+def test_messages_without_conversation_id_are_one_conversation(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (0, 0, "user", "c")]
+    chats = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.turns_sha256) for r in chat_format.conversation_digests(chats).collect()}
+    assert got == {None: (2, sha("user\na\nassistant\nb\n")), 0: (1, sha("user\nc\n"))}
+
+
 def test_escaped_texts_hold_no_control_strings(spark):
     row = spark.range(1).select(chat_format.escape(F.lit(CONTROL)).alias("e")).withColumn("u", chat_format.unescape("e")).first()
     assert row.u == CONTROL
