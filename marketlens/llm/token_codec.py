@@ -206,17 +206,6 @@ class Codec:
         return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
-_codecs: dict[str, Codec] = {}
-
-
-def codec_of(definition: str) -> Codec:
-    """The codec, made once for each worker."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _codecs:
-        _codecs[key] = Codec(definition)
-    return _codecs[key]
-
-
 def read_vocabulary(path: str | None = None) -> str:
     """A vocabulary file's text; by default that of the folder in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -226,13 +215,16 @@ def read_vocabulary(path: str | None = None) -> str:
 def token_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and decode the tokens again.
 
+    A null text is an empty one and has no tokens.  Rows with the same text or
+    the same id are encoded each for itself; an empty table gives an empty one.
+
     Returns ``doc_id, n_tokens, ids_sha256`` (of the ids as little-endian
     32-bit numbers), ``decoded_sha256`` and the ``ids`` themselves.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(shared.value)
+        codec = Codec(shared.value)  # one for each task, so that a reused worker keeps no memory of it
         for batch in slices(batches, most=TEXT_BYTES):
             offsets, ids = codec.encode(batch["text"])
             ids = ids.astype("<u4")

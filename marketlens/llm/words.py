@@ -6,6 +6,8 @@ at once; everything per occurrence is done on arrays of numbers.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,17 @@ LETTERS_AND_DIGITS = LOWER_ASCII.copy()
 LETTERS_AND_DIGITS[[i for i in range(128) if not chr(i).isalnum()]] = 32
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark reuses Python workers, which otherwise keep it for later tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``most`` bytes of text."""
+    """The same rows in batches that hold about ``most`` bytes of text; memory is released after the last one."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
@@ -31,6 +42,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+    release_memory()
 
 
 def plain(texts: pa.Array) -> pa.Array:
