@@ -176,7 +176,11 @@ def plain_counts(vc: DataFrame, attribute: str, keys: Sequence[str] = ()) -> Dat
 
 def full_profile(vc: DataFrame, keys: Sequence[str] = (), ethnicity_k: int = 10) -> DataFrame:
     """All five dashboard distributions as one long table."""
-    vc = shared(vc)
+    return distributions(shared(vc), keys, ethnicity_k)
+
+
+def distributions(vc: DataFrame, keys: Sequence[str] = (), ethnicity_k: int = 10) -> DataFrame:
+    """:func:`full_profile` of value counts that are stored already; they are read once for each distribution."""
     parts = [
         band_distribution(vc, AGE, AGE_BANDS, keys).withColumn("dimension", F.lit("age")),
         category_distribution(vc, GENDER, GENDER_UNKNOWN, keys).withColumn("dimension", F.lit("gender")),
@@ -206,7 +210,7 @@ def dashboard(vc: DataFrame) -> DataFrame:
                  F.col("median_income").cast("long").alias("cnt")),
     ))).select(F.lit("summary").alias("dimension"), "bucket", F.col("position").cast("int"), "cnt",
                F.lit(None).cast("double").alias("pct"), F.lit(None).cast("string").alias("pct_label"))
-    return summary_rows.unionByName(full_profile(vc))
+    return summary_rows.unionByName(distributions(vc))
 
 
 def band_table(spark: SparkSession, bands: Bands) -> DataFrame:

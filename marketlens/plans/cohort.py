@@ -14,6 +14,7 @@ hot household ids (see :mod:`marketlens.operators.joins`).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -185,7 +186,9 @@ def reliability_breakdown(households, persons) -> DataFrame:
 def selection_check(households, persons, lookup, dma_codes: Sequence, zip_codes: Sequence = ()) -> DataFrame:
     """Which chosen markets and postal codes exist and have data.
 
-    ``kind, value, known, households, persons``; an empty market list gives
+    Households and persons are those of the selection: with postal codes
+    given, a market counts only its rows in them.  A postal code is known if
+    it lies in one of the markets.  ``kind, value, known, households, persons``; an empty market list gives
     an ``error`` row, and its postal codes are unknown.
     """
     spark = households.sparkSession
@@ -197,28 +200,22 @@ def selection_check(households, persons, lookup, dma_codes: Sequence, zip_codes:
         return spark.createDataFrame(entries, schema)
     wanted = spark.createDataFrame([("market", v) for v in markets] + [("zip", v) for v in zips],
                                    "kind string, value string")
-    hh = households.where(F.col("dma").isin(markets)).select("luid", "dma", "zipcode")
-    # The selected markets' household rows, shared by the market and postal-code counts.
-    tagged = hh.select("luid", F.col("dma").alias("m"), F.col("zipcode").alias("z"))
-    market_hh = tagged.groupBy(F.lit("market").alias("kind"), F.col("m").alias("value")).agg(
-        F.count_distinct("luid").alias("households"))
-    zip_hh = tagged.where(F.col("z").isin(zips) if zips else F.lit(False)).groupBy(
-        F.lit("zip").alias("kind"), F.col("z").alias("value")).agg(F.count_distinct("luid").alias("households"))
+    hh = selected_households(households, markets, zips)
     rows = join_persons(hh, reliable_persons(persons), keep=("dma", "zipcode"), all_households=households)
-    sel = F.col("zipcode").isin(zips) if zips else F.lit(True)
-    rows = rows.where(sel)
-    market_p = rows.groupBy(F.lit("market").alias("kind"), F.col("dma").alias("value")).agg(
-        F.count(F.lit(1)).alias("persons"))
-    zip_p = rows.where(F.col("zipcode").isin(zips) if zips else F.lit(False)).groupBy(
-        F.lit("zip").alias("kind"), F.col("zipcode").alias("value")).agg(F.count(F.lit(1)).alias("persons"))
+
+    def per_entry(df, count):
+        by = [df.groupBy(F.lit("market").alias("kind"), F.col("dma").alias("value")).agg(count)]
+        if zips:
+            by.append(df.groupBy(F.lit("zip").alias("kind"), F.col("zipcode").alias("value")).agg(count))
+        return reduce(DataFrame.unionByName, by)
+
+    counts = per_entry(hh, F.count_distinct("luid").alias("households"))
+    heads = per_entry(rows, F.count(F.lit(1)).alias("persons"))
     codes = lookup.select(F.col("dma_code").cast("string").alias("value")).distinct().select(
         F.lit("market").alias("kind"), "value", F.lit(True).alias("k1"))
-    zips_known = tagged.where(F.col("z").isin(zips) if zips else F.lit(False)).select(
-        F.lit("zip").alias("kind"), F.col("z").alias("value")).distinct().withColumn("k2", F.lit(True))
-    out = (wanted.join(market_hh.unionByName(zip_hh), ["kind", "value"], "left")
-           .join(market_p.unionByName(zip_p), ["kind", "value"], "left")
-           .join(codes, ["kind", "value"], "left")
-           .join(zips_known, ["kind", "value"], "left"))
+    zips_known = hh.select(F.lit("zip").alias("kind"), F.col("zipcode").alias("value"), F.lit(True).alias("k2")).distinct()
+    out = (wanted.join(counts, ["kind", "value"], "left").join(heads, ["kind", "value"], "left")
+           .join(codes, ["kind", "value"], "left").join(zips_known, ["kind", "value"], "left"))
     return out.select(
         "kind", "value",
         F.coalesce(F.col("k1"), F.col("k2"), F.lit(False)).alias("known"),
@@ -318,9 +315,9 @@ _SEL_MARKETS = ZIP_MARKETS + ("0531", "999")
 SELECTION_CHECK_SQL = f"""
 WITH wanted AS (SELECT DISTINCT 'market' AS kind, unnest([{sql_list(_SEL_MARKETS)}]) AS value
                 UNION SELECT DISTINCT 'zip', unnest([{sql_list(ZIPS)}])),
-hh AS (SELECT * FROM households WHERE dma IN ({sql_list(_SEL_MARKETS)})),
+hh AS (SELECT * FROM households WHERE dma IN ({sql_list(_SEL_MARKETS)}) AND zipcode IN ({sql_list(ZIPS)})),
 rows AS (SELECT h.dma, h.zipcode FROM hh h JOIN person_attributes p ON p.recd_luid = h.luid
-         WHERE p.reliability_code BETWEEN 1 AND 4 AND h.zipcode IN ({sql_list(ZIPS)}))
+         WHERE p.reliability_code BETWEEN 1 AND 4)
 SELECT w.kind, w.value,
        CASE WHEN w.kind = 'market' THEN EXISTS (SELECT 1 FROM dma_lookup d WHERE CAST(d.dma_code AS VARCHAR) = w.value)
             ELSE EXISTS (SELECT 1 FROM hh WHERE hh.zipcode = w.value) END AS known,

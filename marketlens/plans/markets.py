@@ -31,26 +31,29 @@ from marketlens.selections import (
 
 
 def market_value_counts(households: DataFrame | None, persons: DataFrame | None, keys=("dma",),
-                        rollup: DataFrame | None = None) -> DataFrame:
+                        rollup: DataFrame | None = None, attributes=P.PROFILE_ATTRIBUTES) -> DataFrame:
     """``keys..., attribute, value, cnt`` over reliable join rows of every market.
 
+    Only ``attributes`` are read from the person file and counted.
+
     With a stored ``rollup`` (see :mod:`marketlens.plans.rollup`) the counts
     are summed from it instead of joining the base tables: ``keys`` must
     then be ``dma`` and optionally ``zipcode``, the rollup's own grain.
     """
     if rollup is not None:
-        return rollup.groupBy(*keys, "attribute", "value").agg(F.sum("cnt").alias("cnt"))
-    return P.value_counts(reliable_join_rows(households, persons), keys)
+        wanted = rollup.where(F.col("attribute").isin(*attributes))
+        return wanted.groupBy(*keys, "attribute", "value").agg(F.sum("cnt").alias("cnt"))
+    return P.value_counts(reliable_join_rows(households, persons), keys, attributes)
 
 
 def market_summaries(households, persons, rollup: DataFrame | None = None) -> DataFrame:
     """Head count and exact medians per market (as stored text)."""
-    return P.summary(market_value_counts(households, persons, rollup=rollup), keys=("dma",))
+    return P.summary(market_value_counts(households, persons, rollup=rollup, attributes=(P.AGE, P.INCOME)), keys=("dma",))
 
 
 def zip_summaries(households, persons, rollup: DataFrame | None = None) -> DataFrame:
     """Head count and exact medians per (market, postal code); null postal code is its own group."""
-    vc = market_value_counts(households, persons, keys=("dma", "zipcode"), rollup=rollup)
+    vc = market_value_counts(households, persons, keys=("dma", "zipcode"), rollup=rollup, attributes=(P.AGE, P.INCOME))
     return P.summary(vc, keys=("dma", "zipcode"))
 
 
@@ -61,7 +64,8 @@ def market_distributions(households, persons, rollup: DataFrame | None = None) -
 
 def market_coverage(households, persons, rollup: DataFrame | None = None) -> DataFrame:
     """Known age, income and education of every market."""
-    return P.coverage(market_value_counts(households, persons, rollup=rollup), keys=("dma",))
+    known = (P.AGE, P.INCOME, P.EDUCATION)
+    return P.coverage(market_value_counts(households, persons, rollup=rollup, attributes=known), keys=("dma",))
 
 
 def market_income_ranking(households, persons, lookup) -> DataFrame:
@@ -77,7 +81,7 @@ def market_income_ranking(households, persons, lookup) -> DataFrame:
 
 def band_shares(households, persons) -> DataFrame:
     """``dma, dimension, bucket, cnt, share``: open-ended age and income band shares per market."""
-    vc = P.shared(market_value_counts(households, persons))
+    vc = P.shared(market_value_counts(households, persons, attributes=(P.AGE, P.INCOME)))
     age = P.band_distribution(vc, P.AGE, AGE_BANDS, keys=("dma",)).withColumn("dimension", F.lit("age"))
     inc = P.band_distribution(vc, P.INCOME, INCOME_BANDS, keys=("dma",)).withColumn("dimension", F.lit("income"))
     both = age.unionByName(inc)
@@ -98,7 +102,7 @@ def market_index_vs_all(households, persons) -> DataFrame:
 
 def similar_markets(households, persons, dma: str, k: int = 10) -> DataFrame:
     """The ``k`` markets whose age-band mix is closest (L1 distance) to ``dma``'s."""
-    vc = market_value_counts(households, persons)
+    vc = market_value_counts(households, persons, attributes=(P.AGE,))
     age = P.band_distribution(vc, P.AGE, AGE_BANDS, keys=("dma",))
     age = age.select("dma", "position", (F.col("cnt").cast("double") / F.sum("cnt").over(
         Window.partitionBy("dma")).cast("double")).alias("share"))
