@@ -1,8 +1,10 @@
-"""Ready-to-run jobs: each reads the input tables from a folder and runs one report.
+"""Ready-to-run jobs: each reads the input tables and runs one report.
 
-Every function here takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``households``, ``person_attributes``, ``dma_lookup`` and
-``profile_requests`` as Parquet, and returns a DataFrame.  Selections and
+Every function here takes ``(spark, tables_dir)`` and returns a DataFrame.
+``tables_dir`` is a folder that holds ``households``, ``person_attributes``,
+``dma_lookup``, ``profile_requests``, ``household_deliveries`` and
+``person_deliveries`` as Parquet, as far as the job reads them, or the name of
+a database in the catalog with these tables.  Selections and
 other parameters are keyword arguments; their defaults are an example
 selection (three markets, all postal codes) so each job can run as is.
 Jobs that write (exports, loads, stores, streams) write below a fresh
@@ -11,26 +13,34 @@ folder inside the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
+    campaigns,
     catalog,
     cohort,
+    deliveries,
     distributions,
     imputation,
     loading,
     markets,
     quality,
+    refresh,
     requests,
     rollup,
+    spine,
     sql,
 )
 from marketlens.session import new_run_dir
+from marketlens.sources import published
 from marketlens.sources.tables import (
     read_dma_lookup,
     read_households,
     read_person_attributes,
     read_profile_requests,
+    read_table,
     table_path,
 )
 from marketlens.streaming import jobs as streams
@@ -336,27 +346,26 @@ def precompute_popular_profiles(spark, tables_dir, k=20, path: str | None = None
 
 # ---------------------------------------------------------------- rollup
 
-def _stored_rollup(spark, tables_dir, base: str | None = None) -> str:
-    base = base or new_run_dir(spark, "profile_rollup")
-    rollup.store_rollup(rollup.build_rollup(_hh(spark, tables_dir), _pa(spark, tables_dir)), base)
-    return base
-
-
 def profile_rollup(spark, tables_dir, base: str | None = None) -> DataFrame:
-    """Build and store the rollup, then return the stored rows."""
-    return rollup.read_rollup(spark, _stored_rollup(spark, tables_dir, base))
+    """Build and store the rollup, then return the stored rows.
 
+    Without ``base`` it goes to the place from which later reports on the
+    same tables are answered.
+    """
+    if base:
+        rollup.store_rollup(rollup.build_rollup(_hh(spark, tables_dir), _pa(spark, tables_dir)), base)
+    return rollup.read_rollup(spark, base or rollup.kept_rollup(spark, tables_dir, if_changed="replace"))
 
-def rollup_refresh_markets(spark, tables_dir, dma_codes=MARKETS, base: str | None = None) -> DataFrame:
+
+def rollup_refresh_markets(spark: SparkSession, tables_dir: str, dma_codes=MARKETS, base: str | None = None) -> DataFrame:
     """Rebuild only the chosen markets' rows of a stored rollup; returns the whole store."""
-    base = base if base else _stored_rollup(spark, tables_dir)
+    base = base or rollup.kept_rollup(spark, tables_dir, if_changed="keep")
     return rollup.refresh_markets(_hh(spark, tables_dir), _pa(spark, tables_dir), base, dma_codes)
 
 
 def _from_rollup(fn, default_markets=MARKETS, default_zips=()):
     def job(spark, tables_dir, dma_codes=default_markets, zip_codes=default_zips, base: str | None = None):
-        stored = rollup.read_rollup(spark, base or _stored_rollup(spark, tables_dir))
-        return fn(stored, dma_codes, zip_codes)
+        return fn(rollup.read_rollup(spark, base or rollup.kept_rollup(spark, tables_dir)), dma_codes, zip_codes)
     job.__doc__ = fn.__doc__
     return job
 
@@ -369,12 +378,98 @@ rollup_histograms = _from_rollup(rollup.rollup_histograms, ZIP_MARKETS, ZIPS)
 
 
 def rollup_consistency_check(spark, tables_dir, dma_codes=MARKETS, zip_codes=(), base: str | None = None):
-    """Differences between the direct profile and the rollup for a selection."""
-    stored = rollup.read_rollup(spark, base or _stored_rollup(spark, tables_dir))
+    """Differences between the direct profile and the stored rollup for a selection.
+
+    The rollup is taken as it was stored, even if the tables have changed since.
+    """
+    stored = rollup.read_rollup(spark, base or rollup.kept_rollup(spark, tables_dir, if_changed="keep"))
     direct = cohort.cohort_value_counts(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes)
     return rollup.consistency_check(direct, stored, dma_codes, zip_codes)
 
 
+# ---------------------------------------------------------------- deliveries
+
+def _hd(spark, d):
+    return read_table(spark, table_path(d, "household_deliveries"), "household_deliveries")
+
+
+def _pd(spark, d):
+    return read_table(spark, table_path(d, "person_deliveries"), "person_deliveries")
+
+
+def refreshed_tables(spark: SparkSession, tables_dir: str, as_of: datetime.date | None = None,
+                     base: str | None = None) -> published.TableSet:
+    """Take in the newest delivery, if it isn't in yet, and return the tables to answer from.
+
+    Give the ``folder`` of the result to any other job as its ``tables_dir``.
+    """
+    return refresh.refresh(spark, tables_dir, base or published.place(spark, "delivery_refresh", tables_dir), as_of)
+
+
+def delivery_refresh(spark, tables_dir, as_of: datetime.date | None = None, base: str | None = None) -> DataFrame:
+    """Take in the newest delivery and report households, persons and medians of every market."""
+    return refresh.market_figures(spark, refreshed_tables(spark, tables_dir, as_of, base))
+
+
+def market_growth(spark, tables_dir) -> DataFrame:
+    """Households per market in every delivery, with the change since the one before."""
+    return deliveries.market_growth(_hd(spark, tables_dir))
+
+
+def market_moves(spark, tables_dir) -> DataFrame:
+    """Where households came from and went to between deliveries."""
+    return deliveries.market_moves(_hd(spark, tables_dir))
+
+
+def delivery_load_report(spark, tables_dir) -> DataFrame:
+    """Rows, households, persons, rejects and orphans of every delivery."""
+    return deliveries.delivery_load_report(_hd(spark, tables_dir), _pd(spark, tables_dir))
+
+
+def delivery_drift(spark, tables_dir) -> DataFrame:
+    """How much each market's mix of persons changed from one delivery to the next."""
+    return deliveries.delivery_drift(_hd(spark, tables_dir), _pd(spark, tables_dir))
+
+
+def answer_requests_as_of(spark, tables_dir) -> DataFrame:
+    """Every logged request, answered from the delivery that was current when it was asked."""
+    return deliveries.answer_requests_as_of(_rq(spark, tables_dir), _hd(spark, tables_dir), _pd(spark, tables_dir))
+
+
+def household_history(spark, tables_dir, base: str | None = None) -> DataFrame:
+    """Bring the stored address history up to date with all deliveries and return it."""
+    base = base or published.place(spark, "household_history", tables_dir)
+    return deliveries.keep_history(_hd(spark, tables_dir), base)
+
+
+# ---------------------------------------------------------------- campaigns
+
+def location_spine(spark, tables_dir, base: str | None = None) -> DataFrame:
+    """Write one row per household with mended codes, as a ``households`` table, and return it."""
+    base = base or published.place(spark, "location_spine", tables_dir)
+    return spine.publish_spine(_hh(spark, tables_dir), base)
+
+
+def target_households(spark, tables_dir, dma_codes=MARKETS, zip_codes=(), min_age=None, max_age=None, min_income=None,
+                      max_income=None, education_levels=(), base: str | None = None) -> DataFrame:
+    """Write the list of a selection's households in which somebody fits the target group, and return it."""
+    group = campaigns.TargetGroup(min_age, max_age, min_income, max_income, tuple(education_levels))
+    found = campaigns.target_households(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_codes, zip_codes, group)
+    return campaigns.publish_list(found, base or published.place(spark, "target_households", tables_dir))
+
+
+def zip_income_ranking(spark, tables_dir, dma_code=ONE_MARKET) -> DataFrame:
+    """Postal codes of a market ranked by exact median income."""
+    return campaigns.zip_income_ranking(_hh(spark, tables_dir), _pa(spark, tables_dir), dma_code)
+
+
+def reach_plan(spark, tables_dir, share=0.8, min_age=None, max_age=None, min_income=None, max_income=None,
+               education_levels=()) -> DataFrame:
+    """Markets to choose one after another until ``share`` of all target households is reached."""
+    group = campaigns.TargetGroup(min_age, max_age, min_income, max_income, tuple(education_levels))
+    return campaigns.reach_plan(_hh(spark, tables_dir), _pa(spark, tables_dir), share, group)
+
+
 # ---------------------------------------------------------------- SQL
 
 def run_sql(spark, tables_dir, text: str = sql.MARKET_PERSONS_SQL, args=None) -> DataFrame:
@@ -387,8 +482,8 @@ def run_sql(spark, tables_dir, text: str = sql.MARKET_PERSONS_SQL, args=None) ->
 # ---------------------------------------------------------------- streams
 
 def _files_of(tables_dir: str, table: str) -> str:
-    """A stream source that follows a table, be it one file or a folder of part files."""
-    return f"{tables_dir}/{{{table}}}.parquet"
+    """A stream source that follows a table, be it one file, a folder of part files or a catalog table."""
+    return f"{tables_dir}/{{{table}}}.parquet" if "/" in tables_dir else table_path(tables_dir, table)
 
 
 def streaming_market_catalog(spark, tables_dir, out: str | None = None) -> DataFrame:

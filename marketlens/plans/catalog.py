@@ -59,7 +59,12 @@ def market_options(catalog: DataFrame) -> DataFrame:
 def zip_catalog(households: DataFrame, dma_codes: Sequence) -> DataFrame:
     """Distinct households per (postal code, market) within the chosen markets."""
     codes = require_markets(dma_codes)
-    hh = households.where(F.col("dma").isin(codes) & F.col("zipcode").isNotNull())
+    return all_zips(households.where(F.col("dma").isin(codes)))
+
+
+def all_zips(households: DataFrame) -> DataFrame:
+    """Distinct households per (postal code, market), largest first."""
+    hh = households.where(F.col("dma").isNotNull() & F.col("zipcode").isNotNull())
     out = hh.groupBy("zipcode", F.col("dma").alias("dma_code")).agg(F.count_distinct("luid").alias("hh_count"))
     return out.orderBy(F.desc("hh_count"), "zipcode", "dma_code")
 
@@ -109,10 +114,9 @@ def zip_market_overlap(households: DataFrame) -> DataFrame:
 # Reference SQL for the pickers with the example selections (see marketlens.selections).
 
 MARKET_CATALOG_SQL = """
-SELECT d.dma_code, d.dma_name, CAST(COUNT(DISTINCT h.luid) AS BIGINT) AS hh_count
-FROM households h JOIN dma_lookup d ON h.dma = CAST(d.dma_code AS VARCHAR)
-WHERE h.dma IS NOT NULL
-GROUP BY d.dma_code, d.dma_name
+WITH sizes AS (SELECT dma, COUNT(DISTINCT luid) AS n FROM households GROUP BY dma),
+names AS (SELECT DISTINCT dma_code, dma_name FROM dma_lookup)
+SELECT dma_code, dma_name, CAST(n AS BIGINT) AS hh_count FROM names JOIN sizes ON dma = CAST(dma_code AS VARCHAR)
 """
 
 MARKET_OPTIONS_SQL = f"""

@@ -67,37 +67,38 @@ def selection_value_counts(selections: DataFrame, cells: DataFrame, key: str = "
     return whole.unionByName(zipped).groupBy(key, "attribute", "value").agg(F.sum("cnt").alias("cnt"))
 
 
-def numeric_cells(households: DataFrame, persons: DataFrame) -> DataFrame:
-    """``dma, zipcode, attribute, value (int), cnt`` for age and income only.
+def answers_from_cells(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Head count and exact medians of each request's selection among cohort ``rows``.
 
-    Values stay integers, so summing and taking medians per selection needs
-    no text conversion.
+    ``requests`` has ``request_id, dma_codes, zip_codes``; ``rows`` has ``dma,
+    zipcode`` and the attributes.  Ages and incomes stay integers, so summing
+    and taking medians per selection needs no text conversion.
     """
-    rows = reliable_join_rows(households, persons)
     pairs = [F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in (P.AGE, P.INCOME)]
-    return (rows.select("dma", "zipcode", F.inline(F.array(*pairs)))
-            .groupBy("dma", "zipcode", "attribute", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    cells = (rows.select("dma", "zipcode", F.inline(F.array(*pairs)))
+             .groupBy("dma", "zipcode", "attribute", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    asked = normalized_selections(requests)
+    summaries = P.summary(selection_value_counts(asked, cells), keys=("selection",))
+    return asked.select("request_id", "selection").join(summaries, "selection", "left").select(
+        "request_id", F.coalesce(F.col("total_persons"), F.lit(0)).cast("long").alias("total_persons"),
+        "median_age", "median_income")
 
 
 def answer_requests(requests: DataFrame, households: DataFrame, persons: DataFrame) -> DataFrame:
     """Every accepted request with its selection's head count and exact medians."""
-    acc = normalized_selections(accepted_requests(requests))
-    cells = numeric_cells(households, persons)
-    summaries = P.summary(selection_value_counts(acc, cells), keys=("selection",))
-    out = acc.select("request_id", "selection").join(summaries, "selection", "left")
-    return out.select("request_id", F.coalesce(F.col("total_persons"), F.lit(0)).cast("long").alias("total_persons"),
-                      "median_age", "median_income")
+    return answers_from_cells(accepted_requests(requests), reliable_join_rows(households, persons))
 
 
 def popular_selections(requests: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most requested selections (ties by key), with distinct analysts."""
     acc = normalized_selections(accepted_requests(requests))
-    g = acc.groupBy("selection_key").agg(F.first("sel_dmas").alias("dma_codes"),
-                                         F.first("sel_zips").alias("zip_codes"),
-                                         F.count(F.lit(1)).alias("requests"),
-                                         F.count_distinct("user_ref").alias("users"))
-    top = g.orderBy(F.desc("requests"), "selection_key").limit(k)
-    w = Window.orderBy(F.desc("requests"), "selection_key")
+    # Grouped by the exact lists: two selections can share a key if one of them holds a null.
+    g = acc.groupBy("sel_dmas", "sel_zips", "selection_key").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("user_ref").alias("users")).withColumnsRenamed(
+        {"sel_dmas": "dma_codes", "sel_zips": "zip_codes"})
+    order = [F.desc("requests"), "selection_key", "dma_codes", "zip_codes"]
+    top = g.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
     return top.select("selection_key", "dma_codes", "zip_codes", F.col("requests").cast("long"),
                       F.col("users").cast("long"), F.row_number().over(w).cast("int").alias("rank"))
 

@@ -8,6 +8,10 @@ cells followed by the same report code the direct path uses, so both paths
 agree by construction.  Distinct household counts do not add up across
 postal codes, so the pickers still read the household table.
 
+The rollup of each set of input tables has a fixed place and is kept with a
+digest of its input files (:func:`kept_rollup`), so later calls answer from it
+until the files change.
+
 Storage: builds are versioned folders partitioned by market, one file per market (see
 :mod:`marketlens.sources.store`); a rebuild writes a new build, so a failed
 run leaves the previous build readable.  Refreshing chosen markets rewrites
@@ -37,7 +41,8 @@ from marketlens.selections import (
     ZIPS,
     cohort_sql,
 )
-from marketlens.sources import store
+from marketlens.sources import counts, published, store
+from marketlens.sources.tables import read_households, read_person_attributes, table_path
 
 ROLLUP_SCHEMA = "zipcode string, attribute string, value string, cnt bigint, dma string"
 ROLLUP_COLUMNS = ["dma", "zipcode", "attribute", "value", "cnt"]
@@ -56,13 +61,42 @@ def store_rollup(rollup: DataFrame, base: str) -> str:
 
 
 def read_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """The newest committed build, market codes read as text."""
+    """The newest committed build, or the sum of all batches where a stream adds to the store; market codes are text."""
     path = store.latest_path(spark, base)
+    if path is None and counts.builds(spark, base):
+        return counts.read_counts(spark, base, ROLLUP_SCHEMA, ROLLUP_COLUMNS[:-1])
     if path is None:
         raise FileNotFoundError(f"no committed rollup build under {base}")
     return spark.read.schema(ROLLUP_SCHEMA).parquet(path).where(F.col("cnt") > 0).select(*ROLLUP_COLUMNS)
 
 
+def inside(folder: str) -> str:
+    """Where a folder of tables carries the rollup made from them."""
+    return f"{folder.rstrip('/')}/profile_rollup"
+
+
+def kept_rollup(spark: SparkSession, tables: str, if_changed: str = "rebuild") -> str:
+    """The store that holds the rollup of ``tables``, a folder or database with ``households`` and ``person_attributes``.
+
+    A folder that carries its own rollup, as a published delivery does, is
+    answered from that.  Otherwise the rollup has a fixed place for each
+    ``tables``: it is built on first use and reused until the input files
+    change.  With ``if_changed="keep"`` even then; ``"replace"`` always builds.
+    """
+    if "/" in tables and store.latest_path(spark, inside(tables)) and if_changed != "replace":
+        return inside(tables)
+    base = published.place(spark, "profile_rollup", tables)
+    sources = [table_path(tables, t) for t in ("households", "person_attributes")]
+    now = published.current(spark, base)
+    if now is not None and if_changed == "keep":
+        return inside(now.folder)
+    made_from = published.files_digest(spark, *sources)
+    if now is None or if_changed == "replace" or now.made_from != made_from:
+        households, persons = read_households(spark, sources[0]), read_person_attributes(spark, sources[1])
+        now = published.publish(spark, base, made_from, lambda folder: store_rollup(build_rollup(households, persons), inside(folder)))
+    return inside(now.folder)
+
+
 def refresh_markets(households: DataFrame, persons: DataFrame, base: str, dma_codes: Sequence) -> DataFrame:
     """Rebuild the rows of the chosen markets in the newest build, leaving other markets untouched."""
     spark = households.sparkSession
@@ -135,7 +169,7 @@ def consistency_check(direct_counts: DataFrame, rollup: DataFrame, dma_codes, zi
     roll_vc = P.shared(selection_counts(rollup, dma_codes, zip_codes))
 
     def long(vc):
-        prof = P.full_profile(vc).select("dimension", "bucket", "cnt")
+        prof = P.distributions(vc).select("dimension", "bucket", "cnt")
         return prof.unionByName(_summary_long(P.summary(vc)))
 
     d = long(direct_vc).withColumnRenamed("cnt", "direct")

@@ -10,10 +10,11 @@ from marketlens.sources.tables import (
     read_households,
     read_person_attributes,
     read_profile_requests,
+    read_table,
     table_path,
 )
 
-TABLES = ("households", "person_attributes", "dma_lookup", "profile_requests")
+TABLES = ("households", "person_attributes", "dma_lookup", "profile_requests", "household_deliveries", "person_deliveries")
 
 
 def data_root() -> str:
@@ -48,6 +49,8 @@ class Tables:
         self.persons = read_person_attributes(spark, table_path(folder, "person_attributes"))
         self.lookup = read_dma_lookup(spark, table_path(folder, "dma_lookup"))
         self.requests = read_profile_requests(spark, table_path(folder, "profile_requests"))
+        self.household_deliveries = read_table(spark, table_path(folder, "household_deliveries"), "household_deliveries")
+        self.person_deliveries = read_table(spark, table_path(folder, "person_deliveries"), "person_deliveries")
 
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
