@@ -21,6 +21,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # them plain text; where backslashes stand already, there is one more of them.
 CONTROL_TAIL = r"(?=\|im_(?:start|end)\||\|endoftext\||/?s>|/?INST\]|</?SYS>>)"
 
+CERTAIN_ROUNDS = 6  # replies may lie so many doublings deep before circles are looked for
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])(\\*)" + CONTROL_TAIL, r"$1\\$2")
@@ -48,14 +50,20 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """``(conv_id, leaf, message_id, height)`` for every way from a first message to a last one.
 
     ``height`` counts replies from the message down to the leaf.  A parent
-    that is missing makes its reply a first message.  ``conv_id`` must not be
-    null, since joins match no nulls.
+    that is missing makes its reply a first message, and so is the smallest
+    message of a circle of replies.  ``conv_id`` must not be null, since joins
+    match no nulls.
     """
     nodes = staged(messages.select("conv_id", "message_id", "parent_id"), "chat-replies")
     known = nodes.select("conv_id", F.col("message_id").alias("parent_id")).distinct()
     links = [staged(nodes.join(known, ["conv_id", "parent_id"]).select(
         "conv_id", "message_id", F.col("parent_id").alias("up")).distinct(), "chat-links")]
     while not links[-1].isEmpty():
+        if len(links) > CERTAIN_ROUNDS and 2 ** (len(links) - 1) >= nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0]:
+            # Only a circle reaches further up than there are messages, and what it reaches lies on the circle.
+            first = links[-1].groupBy("conv_id").agg(F.min("up").alias("message_id"), F.lit(True).alias("first"))
+            cut = nodes.join(first, ["conv_id", "message_id"], "left").withColumn("parent_id", F.when(F.col("first").isNull(), F.col("parent_id")))
+            return reply_paths(cut)
         further = links[-1].select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("further"))
         links.append(staged(links[-1].join(further, ["conv_id", "up"]).select(
             "conv_id", "message_id", F.col("further").alias("up")), "chat-links"))

@@ -72,6 +72,16 @@ def test_messages_without_conversation_id_are_one_conversation(spark):
     assert got == {None: (2, sha("user\na\nassistant\nb\n")), 0: (1, sha("user\nc\n"))}
 
 
+def test_circle_of_replies_begins_with_its_smallest_message(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "CERTAIN_ROUNDS", 2)
+    replies = [(1, 1, 3), (1, 2, 1), (1, 3, 2), (1, 4, 3), (1, 8, 9), (1, 9, 8), (2, 1, None), (2, 2, 1), (3, 7, 7)]
+    messages = spark.createDataFrame([(c, m, p, "user", f"m{m}", 1.0) for c, m, p in replies],
+                                     "conv_id int, message_id int, parent_id int, role string, text string, score double")
+    rows = chat_format.read_back(chat_format.format_conversations(messages, paths_per_tree=9)).collect()
+    assert sorted((r.conv_id, [t.text for t in r.turns]) for r in rows) == [
+        (1, ["m1", "m2", "m3", "m4"]), (1, ["m8", "m9"]), (2, ["m1", "m2"]), (3, ["m7"])]
+
+
 def test_escaped_texts_hold_no_control_strings(spark):
     row = spark.range(1).select(chat_format.escape(F.lit(CONTROL)).alias("e")).withColumn("u", chat_format.unescape("e")).first()
     assert row.u == CONTROL
