@@ -8,7 +8,9 @@ small joins of selections to cells.  Identical selections are answered once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import profile as P
@@ -21,6 +23,11 @@ from marketlens.plans.markets import grouped_profile_sql
 CACHE_TTL_SECONDS = 600
 
 
+def selection_id(dmas: Column, zips: Column) -> Column:
+    """A short text that only equal sorted lists of market and postal codes share."""
+    return F.md5(F.to_json(F.struct(dmas.alias("sel_dmas"), zips.alias("sel_zips"))).cast("binary"))
+
+
 def normalized_selections(requests: DataFrame) -> DataFrame:
     """Add ``sel_dmas``/``sel_zips`` (sorted distinct lists), ``selection_key`` and ``selection``.
 
@@ -34,7 +41,7 @@ def normalized_selections(requests: DataFrame) -> DataFrame:
     return (requests.withColumn("sel_dmas", d).withColumn("sel_zips", z)
             .withColumn("selection_key", F.concat(F.array_join("sel_dmas", ","), F.lit("|"),
                                                   F.array_join("sel_zips", ",")))
-            .withColumn("selection", F.unhex(F.md5(F.to_json(F.struct("sel_dmas", "sel_zips")).cast("binary")))))
+            .withColumn("selection", F.unhex(selection_id(F.col("sel_dmas"), F.col("sel_zips")))))
 
 
 def cell_value_counts(households: DataFrame, persons: DataFrame, attributes=P.PROFILE_ATTRIBUTES) -> DataFrame:
@@ -107,19 +114,36 @@ def precompute_popular_profiles(requests: DataFrame, households: DataFrame, pers
                                 k: int = 20, path: str | None = None) -> DataFrame:
     """Full profiles of the ``k`` most requested selections, keyed by selection.
 
-    Written to ``path`` (replacing it) when given; the rows written are returned.
+    Written to ``path`` (replacing it) when given, with a folder for each
+    selection (see :func:`popular_profile`); the rows written are returned.
+    Only households in the markets of these selections are joined.
+    """
+    spark = requests.sparkSession
+    # k rows, needed to name the markets that the household scan must find.
+    rows = popular_selections(requests, k).select("selection_key", "dma_codes", "zip_codes").collect()
+    top = spark.createDataFrame(rows, "selection_key string, sel_dmas array<string>, sel_zips array<string>").withColumn(
+        "selection", selection_id(F.col("sel_dmas"), F.col("sel_zips")))
+    codes = sorted({c for row in rows for c in row.dma_codes if c is not None})
+    vc = selection_value_counts(top, cell_value_counts(households.where(F.col("dma").isin(codes)), persons))
+    prof = P.full_profile(vc, keys=("selection",)).join(F.broadcast(top.select("selection", "selection_key")), "selection")
+    if path is not None:
+        prof.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("selection").parquet(path)
+        prof = spark.read.schema(POPULAR_SCHEMA).parquet(path)
+    return prof.select("selection_key", *P.PROFILE_COLUMNS)
+
+
+POPULAR_SCHEMA = ("dimension string, bucket string, position int, cnt bigint, pct double, pct_label string, selection_key string, "
+                  "selection string")
+
+
+def popular_profile(spark: SparkSession, path: str, dma_codes: Sequence, zip_codes: Sequence = ()) -> DataFrame:
+    """The precomputed profile of one selection; no rows if it isn't among the popular ones.
+
+    Only the selection's own folder is read.
     """
-    top = popular_selections(requests, k).select("selection_key", F.col("dma_codes").alias("sel_dmas"),
-                                                  F.col("zip_codes").alias("sel_zips"))
-    vc = selection_value_counts(top, cell_value_counts(households, persons), key="selection_key")
-    prof = P.full_profile(vc, keys=("selection_key",))
-    if path is None:
-        return prof
-    prof.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dimension").parquet(path)
-    schema = ("selection_key string, bucket string, position int, cnt bigint, pct double, pct_label string, "
-              "dimension string")
-    back = prof.sparkSession.read.schema(schema).parquet(path)
-    return back.select("selection_key", "dimension", "bucket", "position", "cnt", "pct", "pct_label")
+    dmas, zips = (F.lit(sorted(set(map(str, codes)))).cast("array<string>") for codes in (dma_codes, zip_codes))
+    stored = spark.read.schema(POPULAR_SCHEMA).parquet(path)
+    return stored.where(F.col("selection") == selection_id(dmas, zips)).select(*P.PROFILE_COLUMNS)
 
 
 def request_daily_activity(requests: DataFrame) -> DataFrame:
@@ -147,7 +171,7 @@ def approx_popular_markets(requests: DataFrame, min_share: float = 0.01) -> Data
     aggregation is already a single pass with a few hundred groups -- so they
     meet any error bound an approximate count would have to.
     """
-    first = first_arrivals(requests)
+    first = first_arrivals(requests.select("request_id", "received_at", "dma_codes"))
     n = first.select(F.count(F.lit(1))).scalar()
     counts = (first.select(F.explode(F.array_distinct("dma_codes")).alias("dma")).where(F.col("dma").isNotNull())
               .groupBy("dma").agg(F.count(F.lit(1)).alias("requests_approx")))

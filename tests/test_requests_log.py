@@ -115,3 +115,24 @@ def test_odd_selections_do_not_add_up(spark, small):
     whole = cohort.cohort_summary(small.households, small.persons, ["531"]).first().total_persons
     assert whole > 0
     assert got == {1: whole, 2: whole, 3: 0, 4: whole}
+
+
+def test_popular_profile_reads_only_its_selection(spark, small, scratch):
+    from marketlens.plans import distributions
+    from tests.util import bag
+    requests.precompute_popular_profiles(small.requests, small.households, small.persons, k=5, path=scratch)
+    for row in requests.popular_selections(small.requests, 5).collect():
+        got = requests.popular_profile(spark, scratch, row.dma_codes[::-1], row.zip_codes)
+        assert bag(got.collect()) == bag(distributions.full_profile(small.households, small.persons, row.dma_codes, row.zip_codes).collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(selection" in plan and "md5" not in plan
+    assert requests.popular_profile(spark, scratch, ["no such market"]).count() == 0
+
+
+def test_selections_with_nulls_stay_apart(spark):
+    # Made-up log: one selection with and one without a null code; their display keys are the same.
+    t = dt.datetime(2026, 1, 5)
+    log = spark.createDataFrame([(1, t, t, "a", ["531"], []), (2, t, t, "a", ["531", None], []), (3, t, t, "b", ["531"], [])],
+                                "request_id long, requested_at timestamp, received_at timestamp, user_ref string, "
+                                "dma_codes array<string>, zip_codes array<string>")
+    assert [r.requests for r in requests.popular_selections(log).orderBy("rank").collect()] == [2, 1]
