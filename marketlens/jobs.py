@@ -21,6 +21,7 @@ from marketlens.plans import (
     campaigns,
     catalog,
     cohort,
+    delisting,
     deliveries,
     distributions,
     imputation,
@@ -411,6 +412,17 @@ def delivery_refresh(spark, tables_dir, as_of: datetime.date | None = None, base
     return refresh.market_figures(spark, refreshed_tables(spark, tables_dir, as_of, base))
 
 
+def tables_without_delisted(spark: SparkSession, tables_dir: str, base: str | None = None) -> published.TableSet:
+    """Remove households that the vendor no longer delivers, if that isn't done yet, and return the tables to answer from."""
+    return delisting.delist(spark, tables_dir, base or published.place(spark, "delist_households", tables_dir))
+
+
+def delist_households(spark, tables_dir, base: str | None = None) -> DataFrame:
+    """Remove households that the vendor no longer delivers and return the rollup of those that remain."""
+    left = tables_without_delisted(spark, tables_dir, base)
+    return rollup.read_rollup(spark, rollup.inside(left.folder))
+
+
 def market_growth(spark, tables_dir) -> DataFrame:
     """Households per market in every delivery, with the change since the one before."""
     return deliveries.market_growth(_hd(spark, tables_dir))

@@ -181,8 +181,10 @@ def consistency_check(direct_counts: DataFrame, rollup: DataFrame, dma_codes, zi
 
 # Reference SQL.
 
-PROFILE_ROLLUP_SQL = f"""
-WITH r AS ({RELIABLE_ROWS_SQL}),
+def rollup_sql(rows: str) -> str:
+    """SQL that counts the values of reliable join rows, given as a query with market and postal code."""
+    return f"""
+WITH r AS ({rows}),
 u AS (SELECT dma, zipcode, 'exact_age' AS attribute, CAST(exact_age AS VARCHAR) AS value FROM r
       UNION ALL SELECT dma, zipcode, 'gender', gender FROM r
       UNION ALL SELECT dma, zipcode, 'ethnic_group', ethnic_group FROM r
@@ -191,6 +193,9 @@ u AS (SELECT dma, zipcode, 'exact_age' AS attribute, CAST(exact_age AS VARCHAR)
 SELECT dma, zipcode, attribute, value, CAST(COUNT(*) AS BIGINT) AS cnt FROM u GROUP BY ALL
 """
 
+
+PROFILE_ROLLUP_SQL = rollup_sql(RELIABLE_ROWS_SQL)
+
 ROLLUP_HISTOGRAMS_SQL = f"""
 SELECT 'age' AS dimension, age_band AS bucket, position, cnt FROM ({histogram_sql(
     cohort_sql(ZIP_MARKETS, ZIPS), "exact_age", AGE_POSITION_SQL.format(c="exact_age"), AGE_LABELS_SQL, 0, 120,
