@@ -1,46 +1,44 @@
 """Benchmark passages in documents, also when reworded.
 
-Documents are read as overlapping passages.  Words that the benchmark uses are
-weighted by how rare they are among all documents, and a singular value
-decomposition of the benchmark's passages gives a space in which texts with
-the same telling words are close.  Passages that are close to a benchmark
-passage there are candidates; a candidate counts if enough of the benchmark
-passage's words stand in the document in the same order, and its answer too
-where there is one.
-
-A benchmark passage that is longer than those of documents is looked for by
-overlapping pieces; where some are found, the whole of it is compared.
+Texts are read as overlapping passages.  Words that the benchmark uses are
+weighted by how rare they are among all documents.  A randomised singular value
+decomposition of the benchmark's weighted passages gives a latent space; its
+products run as Spark jobs over the benchmark, and only the directions come
+together.  Every passage of every document gets a place in that space and is
+compared with all benchmark passages, block by block.  Those with a high cosine
+are candidates; a candidate counts if enough of the benchmark item's words
+stand in the document in the same order, and its answer too where there is one.
+
+A benchmark item that is longer than a passage is looked for by overlapping
+pieces; where some are found, the whole of it is compared.  A benchmark that is
+too large for one broadcast is searched for in parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.staging import document_texts, read_corpus
+from marketlens.llm.staging import document_texts, read_corpus, staged
 from marketlens.llm.words import LETTERS_AND_DIGITS, mapped, slices, split_words
 
-HALF_PASSAGE = 32        # passages are twice as long and start at every half
-DIRECTIONS = 160
-MIN_TELLING = 0.3        # share of a benchmark passage's telling words that a candidate has
-MIN_COSINE = 0.3
-MIN_COMMON = 0.6         # share of a benchmark passage's words found in order
-MAX_BENCHMARK_WORDS = 50_000_000  # the benchmark is held by every worker
-
-
-def decompose(rows: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` directions along which ``rows`` differ most, by products with random directions."""
-    span = rows.T @ np.random.default_rng(5).standard_normal((len(rows), min(k + 10, len(rows))), np.float32)
-    for _ in range(2):
-        span = rows.T @ (rows @ np.linalg.qr(span)[0])
-    base = np.linalg.qr(span)[0]
-    return base @ np.linalg.svd(rows @ base, full_matrices=False)[2].T[:, :k]
+HALF_PASSAGE = 16        # passages are twice as long and start at every half
+DIRECTIONS = 96
+OVERSAMPLED = 10         # further random directions, which make the first ones exact
+PRODUCTS = 3             # with all benchmark passages
+MIN_COSINE = 0.65
+MIN_COMMON = 0.6         # share of a benchmark item's words found in order
+PART_CHARACTERS = 20_000_000  # of the benchmark that workers hold at once
+CELLS = 4_000_000        # cosines worked out at once
+WORDS_OF_SUM = 4096      # words whose sums are added up in one group
 
 
 def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
@@ -56,6 +54,25 @@ def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - left.bit_count()
 
 
+def passages(offsets: np.ndarray, codes: np.ndarray, places: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(text, start, place)`` of all passages, at most ``most`` at once; a place is the sum of its words' places.
+
+    Words outside the vocabulary have the code -1 and so the last place, which is 0.
+    """
+    halves = -(-np.diff(offsets) // HALF_PASSAGE)
+    text = np.repeat(np.arange(len(halves)), halves)
+    starts = offsets[text] + (np.arange(len(text)) - (np.cumsum(halves) - halves)[text]) * HALF_PASSAGE
+    for first in range(0, len(text), most):
+        here = slice(first, first + most + 1)  # one more, as the second half of the last passage
+        own = np.zeros((len(starts[here]), places.shape[1]), np.float32)
+        for i in range(HALF_PASSAGE):
+            at = starts[here] + i
+            own += places[np.where(at < offsets[text[here] + 1], codes[np.minimum(at, len(codes) - 1)], -1)]
+        both = own.copy()
+        both[:-1] += own[1:] * (text[here][1:] == text[here][:-1])[:, None]
+        yield text[here][:most], starts[here][:most], both[:most]
+
+
 def pieces_of(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """``(item, start)`` of the pieces of each item, as long as documents' passages and starting at every half."""
     starts = [np.arange(0, max(1, len(w) - HALF_PASSAGE), HALF_PASSAGE) for w in words]
@@ -68,50 +85,33 @@ class Benchmark:
 
     ids: pa.Array
     words: list[np.ndarray]
+    distinct: list[frozenset[int]]  # the same words of each item once
     answers: list[np.ndarray]
     vocabulary: pa.Array
     places: np.ndarray
     pieces: np.ndarray
     item_of: np.ndarray     # the item that each piece belongs to
     piece_from: np.ndarray  # and the word of it that the piece starts at
-    least: np.ndarray       # telling words that a passage must share with each piece
-    told_from: np.ndarray   # word i tells of the pieces told[told_from[i]:told_from[i + 1]]
-    told: np.ndarray
-
-    def passages(self, offsets: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, start, piece)`` of passages with enough telling words of a piece; starts count words of all texts."""
-        halves = np.concatenate([[0], np.cumsum(-(-np.diff(offsets) // HALF_PASSAGE) + 1)])  # one more parts texts
-        at = np.flatnonzero(codes >= 0)
-        text = np.searchsorted(offsets, at, "right") - 1
-        half = halves[text] + (at - offsets[text]) // HALF_PASSAGE
-        n = np.diff(self.told_from)[codes[at]]
-        ends = np.cumsum(n)
-        piece = self.told[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.told_from[codes[at]] - ends + n, n)]
-        votes, count = np.unique(np.repeat(half, n) * len(self.pieces) + piece, return_counts=True)
-        after = np.searchsorted(votes, votes + len(self.pieces))
-        follows = after < len(votes)
-        follows[follows] = votes[after[follows]] == votes[follows] + len(self.pieces)
-        both = count.copy()
-        both[follows] += count[after[follows]]
-        for vote in votes[both >= self.least[votes % len(self.pieces)]]:
-            text = int(np.searchsorted(halves, vote // len(self.pieces), "right")) - 1
-            yield text, int(offsets[text] + (vote // len(self.pieces) - halves[text]) * HALF_PASSAGE), int(vote % len(self.pieces))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """``(text, item, cosine, share of the item's words in order)`` of each match."""
         offsets, codes = coded(texts, self.vocabulary)
         near: dict[tuple[int, int], list[tuple[int, float]]] = {}  # where the item would start, by its pieces
-        for text, start, piece in self.passages(offsets, codes) if len(self.pieces) else ():
-            # Words outside the vocabulary have the last place, which is 0.
-            place = self.places[codes[start : min(offsets[text + 1], start + 2 * HALF_PASSAGE)]].sum(0)
-            cosine = float(place @ self.pieces[piece] / max(np.linalg.norm(place), 1e-9))
-            if cosine >= MIN_COSINE:
-                near.setdefault((text, int(self.item_of[piece])), []).append((start - int(self.piece_from[piece]), cosine))
+        for texts_of, starts, at in passages(offsets, codes, self.places, max(64, CELLS // max(len(self.pieces), DIRECTIONS))):
+            cosines = at / np.maximum(np.linalg.norm(at, axis=1, keepdims=True), 1e-9) @ self.pieces.T
+            passage, piece = np.nonzero(cosines >= MIN_COSINE)
+            found = (texts_of[passage], self.item_of[piece], starts[passage] - self.piece_from[piece], cosines[passage, piece])
+            for text, item, start, cosine in zip(*[f.tolist() for f in found]):
+                near.setdefault((text, item), []).append((start, cosine))
+        bounds = offsets.tolist()
         for (text, item), starts in near.items():
-            words, best = self.words[item], (0.0, 0.0)
+            words, distinct, best = self.words[item], self.distinct[item], (0.0, 0.0)
             for first, last, cosine in joined(starts, len(words) // 4):
                 end = last + max(len(words), 2 * HALF_PASSAGE) + len(words) // 2
-                region = codes[max(offsets[text], first - len(words) // 2) : max(offsets[text], min(offsets[text + 1], end))]
+                region = codes[max(bounds[text], first - len(words) // 2) : max(bounds[text], min(bounds[text + 1], end))]
+                missing = len(distinct) - len(distinct.intersection(region.tolist()))
+                if len(words) - missing < MIN_COMMON * len(words):
+                    continue  # too few in any order
                 share = common_in_order(words, region) / len(words)
                 if share >= MIN_COMMON and share > best[1] and np.isin(self.answers[item], region).all():
                     best = cosine, share
@@ -130,21 +130,6 @@ def joined(starts: list[tuple[int, float]], width: int) -> Iterator[tuple[int, i
     yield group[0][0], group[-1][0], max(c for _, c in group)
 
 
-def telling_words(words: list[np.ndarray], item_of: np.ndarray, piece_from: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which pieces each word tells of, as ``(ends, pieces)``, and how many telling words a passage must have of each.
-
-    Words tell of an item if few other items use them; a piece without such words has its five least used ones.
-    """
-    used = np.bincount(np.concatenate([*map(np.unique, words), np.zeros(0, np.int64)]).astype(np.int64), minlength=n_words)
-    sets = [np.unique(words[i][at : at + 2 * HALF_PASSAGE]) for i, at in zip(item_of, piece_from)]
-    telling = [s[used[s] <= max(2, 0.02 * len(words))] for s in sets]
-    telling = [t if len(t) >= 3 else s[np.argsort(used[s], kind="stable")[:5]] for t, s in zip(telling, sets)]
-    word = np.concatenate([*telling, np.zeros(0, np.int64)]).astype(np.int64)
-    piece = np.repeat(np.arange(len(sets)), [len(t) for t in telling])
-    ends = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=n_words))])
-    return ends, piece[np.argsort(word, kind="stable")], np.array([max(1, np.ceil(MIN_TELLING * len(t))) for t in telling], np.int64)
-
-
 def coded(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words as places in the vocabulary, -1 for others, with the texts' offsets."""
     offsets, codes, distinct = split_words(mapped(texts, LETTERS_AND_DIGITS))
@@ -171,46 +156,97 @@ def document_counts(docs: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray,
     return counts[1:], int(counts[0])
 
 
-def prepare(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> Benchmark:
-    """Read the benchmark and weigh its words by all documents.  Passages without words are left out."""
-    size = benchmark.agg(F.sum(F.length(text_col))).first()[0] or 0
-    if size > 8 * MAX_BENCHMARK_WORDS:
-        raise ValueError("the benchmark is too large for one search; search for parts of it")
-    answer = F.coalesce(F.col(answer_col), F.lit("")) if answer_col else F.lit("")
-    given = benchmark.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), answer.alias("answer")).toArrow()
-    texts = pa.concat_arrays([given[c].combine_chunks().cast(pa.large_string()) for c in ("text", "answer")])
+def product(texts: DataFrame, vocabulary: pa.Array, weight: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """``A' A base`` for the matrix ``A`` of weighted passages of ``texts`` by words, of which each task sees its own rows."""
+    width = base.shape[1]
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (vocabulary, weight, np.vstack([base * weight[:, None], np.zeros((1, width))]).astype(np.float32)))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weights, places = shared.value
+        sums = np.zeros((len(known), width), np.float32)
+        for batch in slices(batches):
+            offsets, codes = coded(batch["text"], known)
+            for text, starts, at in passages(offsets, codes, places, CELLS // width):
+                for i in range(2 * HALF_PASSAGE):
+                    inside = np.flatnonzero(starts + i < offsets[text + 1])
+                    inside = inside[codes[starts[inside] + i] >= 0]
+                    np.add.at(sums, codes[starts[inside] + i], at[inside])
+        sums *= weights[:, None]
+        chunks = range(0, len(known), WORDS_OF_SUM)
+        yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array([sums[c : c + WORDS_OF_SUM].tobytes() for c in chunks], pa.binary())],
+                                         ["first", "sums"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(s.as_buffer(), np.float32) for c in parts["sums"].chunks for s in c)
+        return pa.table({"first": parts["first"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "first long, sums binary"
+    rows = texts.select("text").mapInArrow(multiply, schema).groupBy("first").applyInArrow(add, schema).toArrow().sort_by("first")
+    found = b"".join(s.as_py() for s in rows["sums"])
+    return np.frombuffer(found, np.float32).reshape(-1, width) if found else np.zeros_like(base)
+
+
+def latent_directions(texts: DataFrame, vocabulary: pa.Array, weight: np.ndarray, k: int = DIRECTIONS) -> np.ndarray:
+    """The ``k`` directions (words by ``k``) along which the weighted passages of ``texts`` are largest."""
+    base = np.random.default_rng(5).standard_normal((len(vocabulary), min(k + OVERSAMPLED, len(vocabulary))), np.float32)
+    for _ in range(PRODUCTS):
+        base = np.linalg.qr(base)[0]
+        image = product(texts, vocabulary, weight, base)
+        squares, turn = np.linalg.eigh(base.T @ image)  # squares of the singular values, ascending
+        directions, base = base @ turn[:, ::-1][:, :k], image
+    return directions[:, squares[::-1][:k] > 1e-6 * max(squares.max(), 1e-9)]
+
+
+def prepare(docs: DataFrame, items: DataFrame) -> Benchmark:
+    """Weigh the words of ``items`` (``id, text, answer``) by all documents.  Items without words are left out."""
+    given = items.toArrow()
+    texts = pa.concat_arrays([c.cast(pa.large_string()) for name in ("text", "answer") for c in given[name].chunks] or [pa.array([], pa.large_string())])
     offsets, codes, vocabulary = split_words(mapped(texts, LETTERS_AND_DIGITS))
     every = [codes[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
     real = [i for i in range(len(given)) if len(every[i])]
     words = [every[i] for i in real]
-    counts, n = document_counts(docs, vocabulary)
-    weight = np.log1p(n / np.maximum(counts, 1)).astype(np.float32)
-    rows = np.zeros((len(words), len(vocabulary)), np.float32)
-    for row, said in zip(rows, words):
-        np.add.at(row, said, weight[said])
-    directions = decompose(rows, DIRECTIONS) if len(rows) else np.zeros((len(vocabulary), 1), np.float32)
-    places = np.vstack([directions * weight[:, None], np.zeros((1, directions.shape[1]))]).astype(np.float32)
+    places = np.zeros((len(vocabulary) + 1, 1), np.float32)
+    if words:
+        counts, n = document_counts(docs, vocabulary)
+        weight = np.log((n + 1) / np.maximum(counts, 1)).astype(np.float32)  # hardly any for words that all texts use
+        places = np.pad(latent_directions(items, vocabulary, weight) * weight[:, None], ((0, 1), (0, 0))).astype(np.float32)
     item_of, piece_from = pieces_of(words)
-    ends, told, least = telling_words(words, item_of, piece_from, len(vocabulary))
-    pieces = np.zeros((len(item_of), directions.shape[1]), np.float32)
+    pieces = np.zeros((len(item_of), places.shape[1]), np.float32)
     for piece, i, at in zip(pieces, item_of, piece_from):
         piece[:] = places[words[i][at : at + 2 * HALF_PASSAGE]].sum(0)
     return Benchmark(
-        given["id"].combine_chunks().take(pa.array(real, pa.int64())), words, [every[len(given) + i] for i in real], vocabulary,
-        places, pieces / np.maximum(np.linalg.norm(pieces, axis=1, keepdims=True), 1e-9), item_of, piece_from, least, ends, told)
+        pa.chunked_array(given["id"].chunks, given["id"].type).take(pa.array(real, pa.int64())).combine_chunks(), words, [frozenset(w.tolist()) for w in words],
+        [every[len(given) + i] for i in real], vocabulary, places,
+        pieces / np.maximum(np.linalg.norm(pieces, axis=1, keepdims=True), 1e-9), item_of, piece_from)
+
+
+def parts(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", answer_col: str | None = None) -> list[DataFrame]:
+    """The distinct benchmark items as tables of ``id, text, answer``, none much larger than workers can hold."""
+    answer = F.coalesce(F.col(answer_col), F.lit("")) if answer_col else F.lit("")
+    items = staged(benchmark.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), answer.alias("answer"))
+                   .distinct(), "benchmark-items")
+    n = 1 + (items.agg(F.sum(F.length("text") + F.length("answer"))).first()[0] or 0) // PART_CHARACTERS
+    return [items.where(F.pmod(F.xxhash64("id", "text", "answer"), F.lit(n)) == i) for i in range(n)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", answer_col: str | None = None) -> DataFrame:
-    """``(doc_id, item_id, cosine, common)`` for every benchmark passage that a document holds.
+    """``(doc_id, item_id, cosine, common)`` for every benchmark item that a document holds.
 
-    ``common`` is the share of the passage's words that the document has in
-    order.  Documents without such a passage have no row; null and empty
-    texts hold none.
+    ``common`` is the share of the item's words that the document has in
+    order.  Documents without such an item have no row; null and empty texts
+    hold none.  Repeated rows of the benchmark count once; of documents, each
+    row is searched by itself, whatever its id.
     """
     texts = document_texts(docs, id_col, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(prepare(texts, benchmark, item_col, item_text_col, answer_col))
-    kinds = [texts.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()]
+    return reduce(DataFrame.unionByName, [leaks_of(texts, items) for items in parts(benchmark, item_col, item_text_col, answer_col)])
+
+
+def leaks_of(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The matches of one part of the benchmark."""
+    shared = texts.sparkSession.sparkContext.broadcast(prepare(texts, items))
+    kinds = [texts.schema["doc_id"].dataType.simpleString(), items.schema["id"].dataType.simpleString()]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -225,12 +261,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns.
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
 
     Each row is judged by its own text where it is read; no row is moved.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(prepare(document_texts(docs), benchmark, "item_id", "text", None))
+    texts = document_texts(docs)
+    return reduce(without_leaks, [texts.sparkSession.sparkContext.broadcast(prepare(texts, items)) for items in parts(benchmark)], docs)
+
 
+def without_leaks(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """The rows of ``docs`` that hold no item of one part of the benchmark."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             clean = np.ones(batch.num_rows, bool)
