@@ -34,7 +34,7 @@ HALF_PASSAGE = 16        # passages are twice as long and start at every half
 DIRECTIONS = 96
 OVERSAMPLED = 10         # further random directions, which make the first ones exact
 PRODUCTS = 3             # with all benchmark passages
-MIN_COSINE = 0.65
+MIN_COSINE = 0.6
 MIN_COMMON = 0.6         # share of a benchmark item's words found in order
 PART_CHARACTERS = 20_000_000  # of the benchmark that workers hold at once
 CELLS = 4_000_000        # cosines worked out at once
