@@ -19,3 +19,21 @@ def bag(rows):
 def assert_same_rows(df, sql_rows):
     got, want = bag(df.collect()), bag(sql_rows)
     assert got == want, f"spark-only {list((got - want).items())[:5]} sql-only {list((want - got).items())[:5]}"
+
+
+def most_rows(df):
+    """The most rows that any step of a collected query passed on."""
+    def steps(node):
+        name = node.getClass().getSimpleName()
+        below = node.children()
+        nodes = [below.apply(i) for i in range(below.size())]
+        if name == "AdaptiveSparkPlanExec":
+            nodes = [node.executedPlan()]
+        elif name.endswith("QueryStageExec"):
+            nodes = [node.plan()]
+        yield node
+        for n in nodes:
+            yield from steps(n)
+
+    metrics = (n.metrics().get("numOutputRows") for n in steps(df._jdf.queryExecution().executedPlan()))
+    return max(m.get().value() for m in metrics if m.isDefined())
