@@ -4,7 +4,7 @@ import datetime as dt
 import random
 import statistics
 
-from marketlens.plans import requests
+from marketlens.plans import deliveries, requests
 from tests.util import most_rows
 
 REQUESTS = ("request_id long, requested_at timestamp, received_at timestamp, user_ref string, dma_codes array<string>, "
@@ -47,9 +47,20 @@ def test_medians_of_odd_values(spark):
                                        (["4", "1"], ["a", "b"]), (["5"], []), (["1", "1"], ["b", "b"]), (["1"], ["c"])])
 
 
+# Made-up persons of two markets, all with incomes of their own, and selections that all differ.
+TWO_HOUSEHOLDS = [("x", "1", "a"), ("y", "2", "b")]
+MANY_INCOMES = [("xy"[i % 2], 1, 40, None, None, i, None) for i in range(1000)]
+MANY_SELECTIONS = [(["1", "2", f"no market {i}"], []) for i in range(100)]
+
+
 def test_a_selection_costs_the_same_however_many_values_its_markets_hold(spark):
-    # Made-up persons of two markets, all with incomes of their own.
-    households = [("x", "1", "a"), ("y", "2", "b")]
-    persons = [("xy"[i % 2], 1, 40, None, None, i, None) for i in range(1000)]
-    asked = [(["1", "2", f"no market {i}"], []) for i in range(100)]
-    assert most_rows(check(spark, households, persons, asked)) < 10_000
+    assert most_rows(check(spark, TWO_HOUSEHOLDS, MANY_INCOMES, MANY_SELECTIONS)) < 10_000
+
+
+def test_a_selection_of_a_delivery_costs_the_same_however_many_values_it_holds(spark):
+    day = dt.date(2026, 1, 1)
+    households = spark.createDataFrame([(*h, day) for h in TWO_HOUSEHOLDS], HOUSEHOLDS + ", delivered_on date")
+    persons = spark.createDataFrame([(*p, day) for p in MANY_INCOMES], PERSONS + ", delivered_on date")
+    got = deliveries.answer_requests_as_of(log(spark, MANY_SELECTIONS), households, persons)
+    assert {tuple(r)[1:] for r in got.collect()} == {(day, 1000, 40, 499)}
+    assert most_rows(got) < 10_000
