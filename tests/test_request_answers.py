@@ -5,6 +5,7 @@ import random
 import statistics
 
 from marketlens.plans import deliveries, requests
+from marketlens.streaming import jobs as streams
 from tests.util import most_rows
 
 REQUESTS = ("request_id long, requested_at timestamp, received_at timestamp, user_ref string, dma_codes array<string>, "
@@ -64,3 +65,21 @@ def test_a_selection_of_a_delivery_costs_the_same_however_many_values_it_holds(s
     got = deliveries.answer_requests_as_of(log(spark, MANY_SELECTIONS), households, persons)
     assert {tuple(r)[1:] for r in got.collect()} == {(day, 1000, 40, 499)}
     assert most_rows(got) < 10_000
+
+
+def test_a_streamed_selection_costs_the_same_however_many_values_its_markets_hold(spark, scratch, monkeypatch):
+    rows, answers = [], streams.answers
+
+    def watched(asked, cells):
+        got = answers(asked, cells)
+        got.collect()
+        rows.append(most_rows(got))
+        return got
+
+    monkeypatch.setattr(streams, "answers", watched)
+    log(spark, MANY_SELECTIONS).write.parquet(f"{scratch}/log")
+    streams.streaming_request_answers(spark, f"{scratch}/log", spark.createDataFrame(TWO_HOUSEHOLDS, HOUSEHOLDS),
+                                      spark.createDataFrame(MANY_INCOMES, PERSONS), f"{scratch}/out", f"{scratch}/checkpoint")
+    got = streams.read_streaming_answers(spark, f"{scratch}/out").collect()
+    assert len(got) == 100 and {tuple(r)[1:] for r in got} == {(1000, 40, 499)}
+    assert max(rows) < 10_000
