@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from contextlib import contextmanager
 
 
 def norm(v):
@@ -37,3 +38,19 @@ def most_rows(df):
 
     metrics = (n.metrics().get("numOutputRows") for n in steps(df._jdf.queryExecution().executedPlan()))
     return max(m.get().value() for m in metrics if m.isDefined())
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def without_broadcasts(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
