@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from marketlens.llm import repeated_strings
+from tests.util import plan_of, without_broadcasts
 
 
 def plainly(texts, length):
@@ -38,3 +39,11 @@ def test_cuts_are_those_of_all_windows(spark, length, block):
            for r in repeated_strings.cut_repeated_strings(docs.repartition(3), length=length, block=block).collect()}
     assert [got[i] for i in range(len(texts))] == list(plainly(texts, length))
     assert repeated_strings.cut_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_texts_are_moved_once(spark):
+    docs = spark.createDataFrame([(i, "ab" * 300 + str(i)) for i in range(9)], "doc_id long, text string")
+    with without_broadcasts(spark):
+        plan = plan_of(repeated_strings.cut_repeated_strings(docs))
+    # Only the repeated parts are brought to the texts, not the texts to them.
+    assert plan.count("Exchange hashpartitioning(row") == 1
