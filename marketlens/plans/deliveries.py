@@ -139,7 +139,7 @@ def delivery_join_rows(households: DataFrame, persons: DataFrame) -> DataFrame:
     """
     hh = households.where(F.col("dma").isNotNull()).select(in_delivery("luid").alias("luid"), "delivered_on", "dma", "zipcode")
     people = reliable_persons(persons.withColumn("recd_luid", in_delivery("recd_luid")))
-    return join_persons(hh, people, keep=("delivered_on", "dma", "zipcode"))
+    return join_persons(hh.hint("shuffle_hash"), people, keep=("delivered_on", "dma", "zipcode"), all_households=hh)
 
 
 def answer_requests_as_of(requests: DataFrame, households: DataFrame, persons: DataFrame) -> DataFrame:

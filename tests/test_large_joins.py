@@ -1,6 +1,6 @@
 """Joins of all persons hash the households, so that persons are neither sorted nor spilled for it."""
 
-from marketlens.plans import rollup
+from marketlens.plans import deliveries, rollup
 from tests.util import plan_of, without_broadcasts
 
 
@@ -12,3 +12,8 @@ def joins_by_hash(df):
 def test_rollup(spark, small):
     with without_broadcasts(spark):
         assert joins_by_hash(rollup.build_rollup(small.households, small.persons))
+
+
+def test_deliveries(spark, small):
+    with without_broadcasts(spark):
+        assert joins_by_hash(deliveries.delivery_join_rows(small.household_deliveries, small.person_deliveries))
