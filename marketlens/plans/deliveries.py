@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.bands import AGE_BANDS, INCOME_BANDS
 from marketlens.functions.columns import percent, reliable
 from marketlens.operators import profile as P
+from marketlens.operators.joins import tasks_for
 from marketlens.plans.cohort import join_persons, reliable_persons
 from marketlens.plans.loading import DMA_PATTERN, ZIP_PATTERN, accepted_requests
 from marketlens.plans.requests import answers_from_cells
@@ -139,7 +140,8 @@ def delivery_join_rows(households: DataFrame, persons: DataFrame) -> DataFrame:
     """
     hh = households.where(F.col("dma").isNotNull()).select(in_delivery("luid").alias("luid"), "delivered_on", "dma", "zipcode")
     people = reliable_persons(persons.withColumn("recd_luid", in_delivery("recd_luid")))
-    return join_persons(hh.hint("shuffle_hash"), people, keep=("delivered_on", "dma", "zipcode"), all_households=hh)
+    return join_persons(hh.hint("shuffle_hash"), people, keep=("delivered_on", "dma", "zipcode"), all_households=hh,
+                        tasks=tasks_for(households, persons))
 
 
 def answer_requests_as_of(requests: DataFrame, households: DataFrame, persons: DataFrame) -> DataFrame:
